@@ -29,7 +29,7 @@ def write_snapshot(df: DataFrame, root: str, run_ts: str) -> str:
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """All published runs under ``root``, with ``run_ts`` typed as a string."""
     try:
-        return spark.read.schema(schemas.SNAPSHOT).parquet(root)
+        return spark.read.schema(schemas.SNAPSHOT).parquet(root).select(*schemas.SNAPSHOT_COLUMNS)
     except AnalysisException:
         return spark.createDataFrame([], schemas.SNAPSHOT)
 
