@@ -9,6 +9,7 @@ again, or the same rows in other batches and orders, gives the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,20 @@ def merge_keyed(incoming: DataFrame, root: str, keys: list[str], order: Column,
     ``order`` must be computable from stored columns; the row with the
     largest ``order`` per key wins.  ``partition_col`` (derived from the key
     by ``partition_expr`` when given) limits the rewrite to the partitions
-    the batch touches.
+    the batch touches.  The output is rebalanced on the partition column,
+    so adaptive execution writes few, reasonably sized files per touched
+    partition (splitting a large partition, merging small ones) instead of
+    one file per task and partition.  The batch is persisted because it is
+    read twice (touched partitions, then the merge).
     """
     spark = incoming.sparkSession
     if partition_expr is not None:
         incoming = incoming.withColumn(partition_col, partition_expr)
     columns = incoming.columns
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
     if not touched:
+        incoming.unpersist()
         return 0
     stored = read_keyed(spark, root)
     rows = incoming
@@ -48,7 +55,8 @@ def merge_keyed(incoming: DataFrame, root: str, keys: list[str], order: Column,
         rows = stored.unionByName(incoming)
     ordered = rows.withColumn("_order", order)
     merged = keep_winners(ordered, keys, F.col("_order"), [c for c in columns] + ["_order"]).drop("_order")
-    (merged.select(*columns).write.mode("overwrite")
+    (merged.select(*columns).hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(root))
+    incoming.unpersist()
     return len(touched)

@@ -32,7 +32,8 @@ def merge_hourly_updates(batch: DataFrame, batch_id: int, table_root: str) -> No
     changes nothing.
     """
     rows = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    keyed.merge_keyed(rows, table_root, KEYS, F.col("batch_id"), "obs_date", F.to_date("obs_time_utc"))
+    keyed.merge_keyed(rows, table_root, KEYS, F.col("batch_id"), "obs_month",
+                      F.date_format("obs_time_utc", "yyyy-MM"))
 
 
 def start_hourly_delays(curated: DataFrame, table_root: str, checkpoint_path: str,
