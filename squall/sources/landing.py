@@ -76,9 +76,13 @@ def parsed_payloads(landed: DataFrame) -> DataFrame:
     An unreadable body keeps its row, with ``doc`` NULL, so it can be counted
     and quarantined rather than silently lost.
     """
+    # The parse is emitted by a one-element generator: the optimizer never
+    # pushes a filter on generator output below the generator, so no later
+    # filter (on coordinates, airports, hours) can copy the parse into the
+    # scan; each body is parsed exactly once, whatever the query.
     parsed = (accepted_objects(landed)
               .select("object_path", "size_bytes", "last_modified", "body",
-                      parse_document(F.col("body")).alias("doc")))
+                      F.explode(F.array(parse_document(F.col("body")))).alias("doc")))
     readable = readable_document(F.col("doc"), F.col("body"))
     return (parsed.withColumn("readable", readable)
             .withColumn("doc", F.when(F.col("readable"), F.col("doc"))))
