@@ -135,3 +135,13 @@ def expand_to_target(real: DataFrame, target: int, seed: int = 0, n: int | None
     copies = F.lit(full) + F.when(extra, F.lit(1)).otherwise(F.lit(0))
     synthetic = synthesize(real, copies, full + (1 if rest else 0), target - n, seed, key_cols, jitter, rules)
     return conform(real).unionByName(conform(synthetic))
+
+
+def cap_rows(df: DataFrame, n: int, key_cols=ROW_KEY, seed: int = 0, total: int | None = None) -> DataFrame:
+    """At most ``n`` rows, chosen repeatably by a seeded hash of the row key.
+
+    Unlike ``limit(n)`` the survivors do not depend on partitioning or task
+    timing, and no single-partition limit is planned.
+    """
+    total = df.count() if total is None else total
+    return df.where(smallest_rows_flag(df, n, total, salt=seed, key_cols=key_cols))

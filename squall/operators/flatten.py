@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squall.functions.payload import epoch_to_timestamp, primary_condition
+
 
 def explode_hourly(payloads: DataFrame, keep=("object_path", "last_modified")) -> DataFrame:
     """One row per element of ``doc.hourly``, with its 0-based ``position``.
@@ -34,16 +36,16 @@ def flatten_hourly(exploded: DataFrame) -> DataFrame:
     ``get(weather, 0)`` yields NULL for an empty or missing array; ``dt``
     epoch seconds become a UTC instant.
     """
-    first = F.get(F.col("h.weather"), 0)
+    main, description = primary_condition("h.weather")
     carried = [c for c in exploded.columns if c not in ("h",)]
     return exploded.select(
         *carried,
-        F.timestamp_seconds(F.col("h.dt")).alias("obs_time_utc"),
+        epoch_to_timestamp("h.dt").alias("obs_time_utc"),
         F.col("h.temp").alias("temp_c"),
         F.col("h.feels_like").alias("feels_like_c"),
         F.col("h.humidity").alias("humidity"),
         F.col("h.wind_speed").alias("wind_speed"),
         F.col("h.clouds").alias("clouds"),
-        first.getField("main").alias("weather_main"),
-        first.getField("description").alias("weather_description"),
+        main.alias("weather_main"),
+        description.alias("weather_description"),
     )

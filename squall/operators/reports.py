@@ -398,3 +398,13 @@ def daily_station_weather(latest: DataFrame, unmatched: str = "UNK") -> DataFram
         F.sum(F.when(wet, F.col("hours")).otherwise(F.lit(0))).cast("bigint").alias("wet_hours"),
         F.min_by(F.col("weather_main"), rank_key).alias("main_condition"),
         F.sum("delayed_hours").cast("bigint").alias("delayed_hours"))
+
+
+def row_counts(df: DataFrame) -> DataFrame:
+    """Rows per data source (real and synthetic), the counts a curation run reports."""
+    return df.groupBy("data_source").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def preview(df: DataFrame, n: int = 3) -> DataFrame:
+    """The first ``n`` rows, for a person to look at (in no defined order)."""
+    return df.limit(n)

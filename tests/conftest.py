@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from squall.session import build_session  # noqa: E402
+from squall.session import build_session
 
 TABLES = ("stations", "api_responses", "landed_objects", "curated_runs")
 
