@@ -40,3 +40,36 @@ def latest_reading_per_station_hour(curated_with_lineage: DataFrame) -> DataFram
     """One reading per (airport, hour), from the most recent fetch among overlapping payloads."""
     rows = with_fetch_stamp(curated_with_lineage).where(F.col("obs_time_utc").isNotNull())
     return keep_winners(rows, ["airport_code", "obs_time_utc"], fetch_order(), LATEST_COLUMNS)
+
+
+def forecast_revisions(curated_with_lineage: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """How often, and by how much, later fetches revise an airport-hour's reading, by lead time.
+
+    Every reading is compared with the final reading of its (airport, hour)
+    (the latest fetch).  ``lead_hours`` is the whole hours between the
+    fetch stamp and the observed hour.  Readings without a fetch stamp or
+    an hour are left out.  Both sides are keyed by (airport, hour), whose
+    count is bounded by the stations and the calendar, and the per-lead
+    figures are partial aggregates, so a hub airport costs no hot task.
+    """
+    rows = (with_fetch_stamp(curated_with_lineage)
+            .where(F.col("obs_time_utc").isNotNull() & F.col("fetched_at").isNotNull()))
+    final = latest if latest is not None else latest_reading_per_station_hour(curated_with_lineage)
+    measures = ["temp_c", "feels_like_c", "humidity", "wind_speed", "clouds", "weather_main", "weather_description"]
+    final = final.select("airport_code", "obs_time_utc", *[F.col(c).alias(f"final_{c}") for c in measures])
+    joined = rows.join(final, ["airport_code", "obs_time_utc"])
+    revised = None
+    for c in measures:
+        differs = ~F.col(c).eqNullSafe(F.col(f"final_{c}"))
+        revised = differs if revised is None else (revised | differs)
+    lead = F.floor((F.unix_micros("obs_time_utc") - F.unix_micros("fetched_at")) / F.lit(3_600_000_000)).cast("int")
+    temp_change = F.abs(F.col("temp_c") - F.col("final_temp_c"))
+    wind_change = F.abs(F.col("wind_speed") - F.col("final_wind_speed"))
+    return (joined.withColumn("lead_hours", lead)
+            .groupBy("airport_code", "lead_hours")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(revised).alias("revised_readings"),
+                 F.avg(temp_change).alias("avg_temp_change"),
+                 F.max(temp_change).alias("max_temp_change"),
+                 F.avg(wind_change).alias("avg_wind_change"),
+                 F.count_if(~F.col("weather_main").eqNullSafe(F.col("final_weather_main"))).alias("condition_changes")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squall.operators import quality
 from squall.operators.curate import curate_landed, curate_payloads
 from squall.operators.flatten import explode_hourly, flatten_hourly
+from squall.operators.latest import forecast_revisions as revisions
 from squall.operators.latest import latest_reading_per_station_hour as latest_readings
 from squall.operators import reports
 from squall.operators.coverage import station_coverage_gaps as coverage_gaps
@@ -154,6 +155,11 @@ def daily_station_weather(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_station_weather(latest_readings(_curated(spark, root, lineage=True)))
 
 
+def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per airport and lead time, how often later fetches revise a reading and by how much."""
+    return revisions(_curated(spark, root, lineage=True))
+
+
 def station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station, the 2024 hours with no reading and the longest gap."""
     return coverage_gaps(_curated(spark, root), tables.stations(spark, root))

@@ -261,3 +261,28 @@ def test_duplicate_payload_objects(spark, folder):
             others = sorted(p for _lm, p, _s in items if p != first[1])
             expected.append((first[1], len(items), tuple(others), first[2]))
     assert_same_rows(rows_of_spark(landing.duplicate_payload_objects(spark, root)), expected, ["duplicates"])
+
+
+def test_forecast_revisions(spark, folder):
+    root, flat, _ = folder
+    final = {(r["airport_code"], naive(r["obs_time_utc"])): r for r in latest_rows(flat)}
+    measures = ["temp_c", "feels_like_c", "humidity", "wind_speed", "clouds", "weather_main", "weather_description"]
+    groups = defaultdict(list)
+    for r in flat:
+        f = fetched_at(r["object_path"])
+        if r["obs_time_utc"] is None or f is None:
+            continue
+        obs = naive(r["obs_time_utc"])
+        w = final[(r["airport_code"], obs)]
+        lead = int((obs - f).total_seconds() // 3600)
+        groups[(r["airport_code"], lead)].append((r, w))
+    expected = []
+    for (code, lead), pairs in groups.items():
+        temps = [abs(r["temp_c"] - w["temp_c"]) for r, w in pairs if r["temp_c"] is not None and w["temp_c"] is not None]
+        winds = [abs(r["wind_speed"] - w["wind_speed"]) for r, w in pairs
+                 if r["wind_speed"] is not None and w["wind_speed"] is not None]
+        expected.append((code, lead, len(pairs), sum(any(r[m] != w[m] for m in measures) for r, w in pairs),
+                         sum(temps) / len(temps) if temps else None, max(temps) if temps else None,
+                         sum(winds) / len(winds) if winds else None,
+                         sum(r["weather_main"] != w["weather_main"] for r, w in pairs)))
+    assert_same_rows(rows_of_spark(landing.forecast_revisions(spark, root)), expected, ["revisions"])

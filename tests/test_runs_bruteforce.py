@@ -157,3 +157,20 @@ def test_hourly_field_violations(spark, folder):
                 expected.append((path, pos, "dt", None))
     got = rows_of_spark(landing.hourly_field_violations(spark, root))
     assert_same_rows(got, expected, ["violations"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_response_latency_percentiles_within_band(spark, folder):
+    from squall.plans import responses
+    root = data_dir(folder)
+    df = pd.read_parquet(f"{root}/api_responses.parquet").drop_duplicates("response_id")
+    got = {(r.airport_code, r.status_code): r for r in responses.response_latency_percentiles(spark, root).collect()}
+    groups = df.groupby(["airport_code", "status_code"])["elapsed_ms"].apply(sorted).to_dict()
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        n = len(values)
+        row = got[key]
+        assert row.responses == n
+        for q, v in ((0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(rk - math.ceil(q * n)) for rk in ranks) <= 0.01 * n + 1e-9
