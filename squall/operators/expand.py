@@ -12,10 +12,11 @@ or arrival order, so one seed always gives the same rows:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall import schemas
 from squall.functions.jitter import jitter_int, jitter_real, keyed_uniform
 from squall.operators.curate import conform, tag_provenance
 from squall.operators.score import score_delays
@@ -32,20 +33,28 @@ def _rank_struct(df_hash: Column, key_cols) -> Column:
     return F.struct(df_hash.alias("h"), *[F.col(c) for c in key_cols])
 
 
+def histogram_bits_for(n: int, rows_per_bucket: int = 50_000, low: int = 8, high: int = 20) -> int:
+    """Bits of hash histogram that leave about ``rows_per_bucket`` rows per bucket (bounded)."""
+    return max(low, min(high, math.ceil(math.log2(max(n, 1) / rows_per_bucket)) if n > rows_per_bucket else low))
+
+
 def smallest_rows_flag(df: DataFrame, k: int, n: int, salt: int, key_cols=ROW_KEY,
-                       histogram_bits: int = 16) -> Column:
+                       histogram_bits: int | None = None) -> Column:
     """A Column that is true for exactly the ``k`` rows with the smallest (hash, key).
 
     The hash is seeded by ``salt``.  A histogram over the top
-    ``histogram_bits`` bits of the hash (at most 2^bits small rows) locates
-    the bucket holding the k-th row; only that one bucket is sorted to find
-    the exact boundary row, which is then compared as a struct literal, so
-    no join and no global ordering is needed.
+    ``histogram_bits`` bits of the hash (at most 2^bits small rows, sized
+    from ``n`` by default) locates the bucket holding the k-th row; only
+    that one bucket is sorted to find the exact boundary row, which is then
+    compared as a struct literal, so no join and no global ordering is
+    needed.
     """
     if k <= 0:
         return F.lit(False)
     if k >= n:
         return F.lit(True)
+    if histogram_bits is None:
+        histogram_bits = histogram_bits_for(n)
     h = F.xxhash64(F.lit(int(salt)), *[F.col(c) for c in key_cols])
     bucket = F.shiftright(h, 64 - histogram_bits)
     hist = (df.select(bucket.alias("b")).groupBy("b").count().orderBy("b").collect())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from squall.functions.scoring import (
     delay_bucket, delay_minutes, is_delayed, severity_score, stable_noise,
