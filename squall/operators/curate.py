@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from squall import schemas
@@ -46,3 +46,17 @@ def curate_landed(landed: DataFrame, stations: DataFrame,
                   rules: ScoringRules = DEFAULT_RULES, lineage: bool = False) -> DataFrame:
     """Landing table -> real curated rows; unreadable objects give no rows."""
     return curate_payloads(payload_documents(landed), stations, rules, lineage=lineage)
+
+
+def curate_landed_with_health(landed: DataFrame, stations: DataFrame, rules: ScoringRules = DEFAULT_RULES,
+                              lineage: bool = False) -> tuple[DataFrame, Observation]:
+    """Curated rows plus an observation of the objects behind them.
+
+    The observation fills in when the rows are first computed: accepted
+    objects, and those that gave no document (truncated or not JSON).
+    """
+    health = Observation("landing_health")
+    parsed = payload_documents(landed).observe(
+        health, F.count(F.lit(1)).alias("accepted_objects"),
+        F.count_if(~F.col("readable")).alias("unreadable_objects"))
+    return curate_payloads(parsed, stations, rules, lineage=lineage), health

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import quality
-from squall.operators.curate import curate_landed, curate_payloads
+from squall.operators.curate import curate_landed, curate_landed_with_health, curate_payloads
 from squall.operators.flatten import explode_hourly, flatten_hourly
 from squall.operators.latest import forecast_revisions as revisions
 from squall.operators.latest import latest_reading_per_station_hour as latest_readings
@@ -14,6 +14,8 @@ from squall.operators import reports
 from squall.operators.coverage import station_coverage_gaps as coverage_gaps
 from squall.operators.score import score_delays
 from squall.operators.stations import assign_airport as match_stations
+from squall.plans.publish import quarantine_and_curate
+from squall.plans.workspace import job_folder
 from squall.sources import landing, tables
 
 # Accepted objects, by the same rule the curation uses.
@@ -68,9 +70,17 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_payloads(_landed(spark, root))
 
 
-def quarantine_unparseable_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted objects whose body is not a readable JSON object."""
-    return landing.quarantine_unparseable(_landed(spark, root))
+def quarantine_unparseable_objects(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Set aside accepted objects whose body is not a readable JSON object, and curate the rest.
+
+    The quarantine table and the curated rows of the remaining objects are
+    written under ``work`` (default: a fresh folder in the shared work
+    folder); the quarantine table is returned.
+    """
+    work = work or job_folder(spark, "quarantine")
+    quarantined, _ = quarantine_and_curate(spark, _landed(spark, root), tables.stations(spark, root),
+                                           f"{work}/quarantine", f"{work}/curated")
+    return quarantined
 
 
 def late_landed_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +141,13 @@ def _curated(spark, root, lineage=False) -> DataFrame:
 
 
 def curate_landed_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The landing area as real curated hourly rows with airport, severity and delay."""
-    return _curated(spark, root)
+    """The landing area as real curated hourly rows with airport, severity and delay.
+
+    The rows carry an observation (``landing_health``) that counts accepted
+    and unreadable objects once the rows are computed.
+    """
+    rows, _health = curate_landed_with_health(_landed(spark, root), tables.stations(spark, root))
+    return rows
 
 
 def hourly_null_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -109,3 +109,17 @@ def test_curation_plan_has_no_shuffle_and_no_python(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("from_json") == 1
     assert cur.where(F.col("airport_code") == "DUB").count() == 6
+
+
+def test_quarantine_and_curate_writes_both_tables(spark, tmp_path):
+    from squall.plans.publish import quarantine_and_curate
+    q, cur = quarantine_and_curate(spark, landed(spark), stations(spark), str(tmp_path / "q"), str(tmp_path / "c"))
+    assert [r.object_path for r in q.collect()] == ["raw/onecall/DUB_20240101_070000.json"]
+    assert cur.count() == curate_landed(landed(spark), stations(spark)).count()
+
+
+def test_curation_reports_unreadable_objects(spark):
+    from squall.operators.curate import curate_landed_with_health
+    rows, health = curate_landed_with_health(landed(spark), stations(spark))
+    rows.write.format("noop").mode("overwrite").save()
+    assert health.get == {"accepted_objects": 11, "unreadable_objects": 1}

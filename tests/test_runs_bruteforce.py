@@ -174,3 +174,14 @@ def test_response_latency_percentiles_within_band(spark, folder):
         for q, v in ((0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(rk - math.ceil(q * n)) for rk in ranks) <= 0.01 * n + 1e-9
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_score_mismatch_rows_match_the_audit_counts(spark, folder):
+    root = data_dir(folder)
+    rows = reports.audit_snapshot_score_rows(spark, root)
+    per_run = {r.run_ts: r["count"] for r in rows.groupBy("run_ts").count().collect()}
+    audit = {r.run_ts: r.score_mismatches for r in reports.audit_snapshot_scores(spark, root).collect()}
+    assert {k: v for k, v in audit.items() if v} == per_run
+    assert rows.where("new_delay_bucket = delay_bucket AND new_delay_minutes = delay_minutes AND "
+                      "new_severity_score = severity_score AND new_is_delayed = is_delayed").count() == 0
