@@ -8,7 +8,7 @@ sorted in a single partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squall.functions.naming import fetch_stamp
@@ -42,22 +42,25 @@ def latest_reading_per_station_hour(curated_with_lineage: DataFrame) -> DataFram
     return keep_winners(rows, ["airport_code", "obs_time_utc"], fetch_order(), LATEST_COLUMNS)
 
 
-def forecast_revisions(curated_with_lineage: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def forecast_revisions(curated_with_lineage: DataFrame) -> DataFrame:
     """How often, and by how much, later fetches revise an airport-hour's reading, by lead time.
 
     Every reading is compared with the final reading of its (airport, hour)
-    (the latest fetch).  ``lead_hours`` is the whole hours between the
-    fetch stamp and the observed hour.  Readings without a fetch stamp or
-    an hour are left out.  Both sides are keyed by (airport, hour), whose
-    count is bounded by the stations and the calendar, and the per-lead
-    figures are partial aggregates, so a hub airport costs no hot task.
+    (the latest fetch, as in ``latest_reading_per_station_hour``).
+    ``lead_hours`` is the whole hours between the fetch stamp and the
+    observed hour; readings without a fetch stamp or an hour are left out.
+    The final reading reaches each row through a window over its
+    (airport, hour) rather than a self-join, so the payloads are parsed
+    once and shuffled once; a window partition holds only the readings of
+    one airport-hour, and the per-lead figures are partial aggregates.
     """
-    rows = (with_fetch_stamp(curated_with_lineage)
-            .where(F.col("obs_time_utc").isNotNull() & F.col("fetched_at").isNotNull()))
-    final = latest if latest is not None else latest_reading_per_station_hour(curated_with_lineage)
     measures = ["temp_c", "feels_like_c", "humidity", "wind_speed", "clouds", "weather_main", "weather_description"]
-    final = final.select("airport_code", "obs_time_utc", *[F.col(c).alias(f"final_{c}") for c in measures])
-    joined = rows.join(final, ["airport_code", "obs_time_utc"])
+    rows = with_fetch_stamp(curated_with_lineage).where(F.col("obs_time_utc").isNotNull())
+    per_hour = Window.partitionBy("airport_code", "obs_time_utc")
+    final = F.max_by(F.struct(*measures), fetch_order()).over(per_hour)
+    compared = (rows.withColumn("_final", final).where(F.col("fetched_at").isNotNull())
+                .select("airport_code", "obs_time_utc", "fetched_at", *measures,
+                        *[F.col(f"_final.{c}").alias(f"final_{c}") for c in measures]))
     revised = None
     for c in measures:
         differs = ~F.col(c).eqNullSafe(F.col(f"final_{c}"))
@@ -65,7 +68,7 @@ def forecast_revisions(curated_with_lineage: DataFrame, latest: DataFrame | None
     lead = F.floor((F.unix_micros("obs_time_utc") - F.unix_micros("fetched_at")) / F.lit(3_600_000_000)).cast("int")
     temp_change = F.abs(F.col("temp_c") - F.col("final_temp_c"))
     wind_change = F.abs(F.col("wind_speed") - F.col("final_wind_speed"))
-    return (joined.withColumn("lead_hours", lead)
+    return (compared.withColumn("lead_hours", lead)
             .groupBy("airport_code", "lead_hours")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count_if(revised).alias("revised_readings"),

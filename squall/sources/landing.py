@@ -52,6 +52,23 @@ def has_input(landed: DataFrame) -> bool:
     return not accepted_objects(landed).select("object_path").isEmpty()
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's parallelism when the scan yields fewer partitions.
+
+    Parsing is the costly step and Parquet splits no finer than a row
+    group, so a landing table stored in a few large row groups would be
+    parsed by a few tasks.  Only then are the rows redistributed
+    round-robin; a large table, already split into many scan tasks, is
+    parsed where it is read, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def parse_document(body: Column, schema=schemas.PAYLOAD) -> Column:
     """Parse the first JSON document of a body with a declared schema."""
     return F.from_json(body, schema, PARSE_OPTIONS)
@@ -80,7 +97,7 @@ def parsed_payloads(landed: DataFrame) -> DataFrame:
     # pushes a filter on generator output below the generator, so no later
     # filter (on coordinates, airports, hours) can copy the parse into the
     # scan; each body is parsed exactly once, whatever the query.
-    parsed = (accepted_objects(landed)
+    parsed = (spread_for_parsing(accepted_objects(landed))
               .select("object_path", "size_bytes", "last_modified", "body",
                       F.explode(F.array(parse_document(F.col("body")))).alias("doc")))
     readable = readable_document(F.col("doc"), F.col("body"))
