@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import quality
-from squall.operators.curate import curate_landed, curate_landed_with_health, curate_payloads
+from squall.operators.curate import curate_landed, curate_landed_with_health
 from squall.operators.flatten import explode_hourly, flatten_hourly
 from squall.operators.latest import forecast_revisions as revisions
 from squall.operators.latest import latest_reading_per_station_hour as latest_readings
@@ -189,7 +189,3 @@ def airport_delay_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """How simulated delays are distributed at each airport, over real curated rows."""
     return reports.delay_distribution(_curated(spark, root), by=("airport_code",))
 
-
-def curate_payload_rows(payloads: DataFrame, stations: DataFrame) -> DataFrame:
-    """Curate already parsed payloads (for callers that parse once and curate many times)."""
-    return curate_payloads(payloads, stations)

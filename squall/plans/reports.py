@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from squall.operators import reports
+from squall.plans.workspace import job_folder
 from squall.rules import DEFAULT_RULES, ScoringRules
 from squall.sources import tables
 
@@ -154,6 +155,26 @@ SELECT run_ts, count(*) AS synthetic_rows,
 FROM curated_runs WHERE data_source = 'synthetic' GROUP BY run_ts
 """
 
+# Gaps and islands over the delayed hours of each run and airport.
+DELAY_STREAKS_SQL = """
+WITH hours AS (
+  SELECT run_ts, airport_code, obs_time_utc, bool_or(is_delayed) AS delayed
+  FROM curated_runs WHERE obs_time_utc IS NOT NULL GROUP BY ALL),
+present AS (
+  SELECT run_ts, airport_code, count(*) FILTER (WHERE delayed) AS delayed_hours FROM hours GROUP BY ALL),
+tagged AS (
+  SELECT run_ts, airport_code, obs_time_utc,
+         epoch_us(obs_time_utc) - 3600000000 * row_number() OVER (PARTITION BY run_ts, airport_code ORDER BY obs_time_utc) AS island
+  FROM hours WHERE delayed),
+runs AS (
+  SELECT run_ts, airport_code, min(obs_time_utc) AS start, count(*) AS length FROM tagged GROUP BY run_ts, airport_code, island),
+best AS (
+  SELECT run_ts, airport_code, max(length) AS longest, arg_min(start, (-length, start)) AS streak_start
+  FROM runs GROUP BY ALL)
+SELECT p.run_ts, p.airport_code, CAST(coalesce(b.longest, 0) AS INTEGER) AS longest_streak, b.streak_start, p.delayed_hours
+FROM present p LEFT JOIN best b USING (run_ts, airport_code)
+"""
+
 READ_LATEST_SNAPSHOT_SQL = """
 SELECT * FROM curated_runs WHERE run_ts = (SELECT max(run_ts) FROM curated_runs)
 """
@@ -228,9 +249,16 @@ def real_vs_synthetic_gap(spark: SparkSession, root: str) -> DataFrame:
     return reports.real_vs_synthetic_gap(_runs(spark, root))
 
 
-def audit_snapshot_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Per run, rows whose stored scores or labels disagree with the rules."""
-    return reports.audit_snapshot_scores(_runs(spark, root))
+def audit_snapshot_scores(spark: SparkSession, root: str, follow_up: str | None = None) -> DataFrame:
+    """Per run, rows whose stored scores or labels disagree with the rules.
+
+    The disagreeing rows themselves, with the recomputed values beside
+    them, are written to ``follow_up`` (default: a fresh folder in the
+    shared work folder) for follow-up.
+    """
+    runs = _runs(spark, root)
+    reports.score_mismatches(runs).write.mode("overwrite").parquet(follow_up or job_folder(spark, "score_audit"))
+    return reports.audit_snapshot_scores(runs)
 
 
 def audit_snapshot_score_rows(spark: SparkSession, root: str) -> DataFrame:
