@@ -40,12 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names a shared filesystem folder that every
     executor can reach; jobs that must cut lineage or stage output use it.
-    When it is unset (a local session, a test) a fresh folder is created and
-    registered, so later calls in the same session agree.
+    When it is unset in a local session (a test, a laptop) a fresh folder is
+    created and registered, so later calls in the same session agree; on a
+    cluster an unset folder is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
     sc = spark.sparkContext
     path = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="squall-work-"))
         path = sc.getCheckpointDir()
     return path.rstrip("/")
