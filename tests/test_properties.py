@@ -24,8 +24,9 @@ def test_scores_match_plain_python(spark, rows):
     data = [(code, hour * 3600, main, wind, clouds) for code, hour, main, wind, clouds in rows]
     df = (spark.createDataFrame(data, "airport_code string, dt long, weather_main string, wind_speed double, clouds int")
           .withColumn("obs_time_utc", F.timestamp_seconds("dt")))
-    got = sorted((r.airport_code, r.dt, r.weather_main, r.wind_speed, r.clouds, r.noise, r.severity_score,
-                  r.delay_minutes, r.is_delayed, r.delay_bucket) for r in score_delays(df, keep_noise=True).collect()), key=repr)
+    scored = score_delays(df, keep_noise=True).collect()
+    got = sorted(((r.airport_code, r.dt, r.weather_main, r.wind_speed, r.clouds, r.noise, r.severity_score,
+                   r.delay_minutes, r.is_delayed, r.delay_bucket) for r in scored), key=repr)
     want = []
     for code, secs, main, wind, clouds in data:
         obs = dt.datetime.fromtimestamp(secs, dt.timezone.utc)
