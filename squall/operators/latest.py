@@ -49,30 +49,37 @@ def forecast_revisions(curated_with_lineage: DataFrame) -> DataFrame:
     (the latest fetch, as in ``latest_reading_per_station_hour``).
     ``lead_hours`` is the whole hours between the fetch stamp and the
     observed hour; readings without a fetch stamp or an hour are left out.
-    The final reading reaches each row through a window over its
-    (airport, hour) rather than a self-join, so the payloads are parsed
-    once and shuffled once; a window partition holds only the readings of
-    one airport-hour, and the per-lead figures are partial aggregates.
+
+    Identical readings (same hour, fetch stamp and values, such as copied
+    objects) are first collapsed map-side into one weighted row that keeps
+    the best fetch order among them.  The final reading then reaches each
+    row through a window over its (airport, hour), which therefore holds
+    only distinct readings, never all copies; the payloads are parsed once.
     """
     measures = ["temp_c", "feels_like_c", "humidity", "wind_speed", "clouds", "weather_main", "weather_description"]
-    rows = with_fetch_stamp(curated_with_lineage).where(F.col("obs_time_utc").isNotNull())
+    rows = (with_fetch_stamp(curated_with_lineage).where(F.col("obs_time_utc").isNotNull())
+            .withColumn("_order", fetch_order()))
+    distinct = (rows.groupBy("airport_code", "obs_time_utc", "fetched_at", *measures)
+                .agg(F.count(F.lit(1)).alias("_n"), F.max("_order").alias("_order")))
     per_hour = Window.partitionBy("airport_code", "obs_time_utc")
-    final = F.max_by(F.struct(*measures), fetch_order()).over(per_hour)
-    compared = (rows.withColumn("_final", final).where(F.col("fetched_at").isNotNull())
-                .select("airport_code", "obs_time_utc", "fetched_at", *measures,
+    final = F.max_by(F.struct(*measures), F.col("_order")).over(per_hour)
+    compared = (distinct.withColumn("_final", final).where(F.col("fetched_at").isNotNull())
+                .select("airport_code", "obs_time_utc", "fetched_at", "_n", *measures,
                         *[F.col(f"_final.{c}").alias(f"final_{c}") for c in measures]))
     revised = None
     for c in measures:
         differs = ~F.col(c).eqNullSafe(F.col(f"final_{c}"))
         revised = differs if revised is None else (revised | differs)
     lead = F.floor((F.unix_micros("obs_time_utc") - F.unix_micros("fetched_at")) / F.lit(3_600_000_000)).cast("int")
+    n = F.col("_n")
     temp_change = F.abs(F.col("temp_c") - F.col("final_temp_c"))
     wind_change = F.abs(F.col("wind_speed") - F.col("final_wind_speed"))
+    condition_changed = ~F.col("weather_main").eqNullSafe(F.col("final_weather_main"))
     return (compared.withColumn("lead_hours", lead)
             .groupBy("airport_code", "lead_hours")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.count_if(revised).alias("revised_readings"),
-                 F.avg(temp_change).alias("avg_temp_change"),
+            .agg(F.sum(n).cast("bigint").alias("readings"),
+                 F.sum(F.when(revised, n).otherwise(F.lit(0))).cast("bigint").alias("revised_readings"),
+                 (F.sum(temp_change * n) / F.sum(F.when(temp_change.isNotNull(), n))).alias("avg_temp_change"),
                  F.max(temp_change).alias("max_temp_change"),
-                 F.avg(wind_change).alias("avg_wind_change"),
-                 F.count_if(~F.col("weather_main").eqNullSafe(F.col("final_weather_main"))).alias("condition_changes")))
+                 (F.sum(wind_change * n) / F.sum(F.when(wind_change.isNotNull(), n))).alias("avg_wind_change"),
+                 F.sum(F.when(condition_changed, n).otherwise(F.lit(0))).cast("bigint").alias("condition_changes")))

@@ -93,6 +93,11 @@ def duplicate_payload_objects(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_payload_objects(_landed(spark, root))
 
 
+def duplicate_payload_copies(spark: SparkSession, root: str) -> DataFrame:
+    """One row per accepted object whose body is repeated, with its group's first path and size."""
+    return quality.duplicate_payload_copies(_landed(spark, root))
+
+
 def hourly_field_violations(spark: SparkSession, root: str) -> DataFrame:
     """Hourly fields that break the declared schema or the percentage ranges."""
     return quality.hourly_field_violations(_landed(spark, root))

@@ -286,3 +286,16 @@ def test_forecast_revisions(spark, folder):
                          sum(winds) / len(winds) if winds else None,
                          sum(r["weather_main"] != w["weather_main"] for r, w in pairs)))
     assert_same_rows(rows_of_spark(landing.forecast_revisions(spark, root)), expected, ["revisions"])
+
+
+def test_duplicate_payload_copies(spark, folder):
+    root, _, objs = folder
+    groups = defaultdict(list)
+    for path, lm, size, body, _doc in objs:
+        groups[body].append((naive(lm), path, size))
+    expected = []
+    for items in groups.values():
+        if len(items) > 1:
+            first = min(items)
+            expected.extend((first[1], len(items), p, s) for _lm, p, s in items)
+    assert_same_rows(rows_of_spark(landing.duplicate_payload_copies(spark, root)), expected, ["copies"])
