@@ -1,4 +1,4 @@
-"""Snapshot-run jobs without reference SQL, against plain-Python versions."""
+"""Snapshot-run jobs without a SQL statement, against plain-Python versions."""
 
 import datetime as dt
 import json
