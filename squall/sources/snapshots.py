@@ -14,18 +14,46 @@ def run_path(root: str, run_ts: str) -> str:
     return f"{root.rstrip('/')}/run_ts={run_ts}"
 
 
+MANIFEST = "_published"
+
+
+def manifest_path(root: str) -> str:
+    """The table of completed runs; its leading '_' keeps it out of partition discovery."""
+    return f"{root.rstrip('/')}/{MANIFEST}"
+
+
 def write_snapshot(df: DataFrame, root: str, run_ts: str) -> str:
     """Write the curated rows as run ``run_ts``; earlier runs are left untouched.
 
     The run goes to its own partition directory, so rewriting the same stamp
-    replaces only that run, and a failed write never leaves a half run
-    visible (files appear at job commit).
+    replaces only that run.  Only after the data write has committed is the
+    run recorded in the manifest of completed runs, so a reader asking for
+    the latest run never picks one that is still being written or failed.
     """
     path = run_path(root, run_ts)
     conform(df).write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    (spark.createDataFrame([(run_ts,)], "run_ts string")
+     .withColumn("published_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(manifest_path(root)))
     return path
 
 
+def published_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    """The completed runs recorded under ``root``, or None when there is no manifest."""
+    try:
+        return spark.read.schema("run_ts string, published_at timestamp").parquet(manifest_path(root))
+    except AnalysisException:
+        return None
+
+
+def latest_complete_run(spark: SparkSession, root: str) -> str | None:
+    """The largest completed run stamp; without a manifest, the largest stamp present."""
+    manifest = published_runs(spark, root)
+    source = manifest if manifest is not None else read_snapshots(spark, root)
+    return source.agg(F.max("run_ts")).first()[0]
+
+
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """All published runs under ``root``, with ``run_ts`` typed as a string."""
     try:
@@ -35,12 +63,12 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, root: str, run_ts: str | None = None) -> DataFrame:
-    """One run: ``run_ts`` when given, else the latest (largest stamp) run.
+    """One run: ``run_ts`` when given, else the latest completed run.
 
     The run filter is on the partition column, so only that run's files are
     listed and read.
     """
     runs = read_snapshots(spark, root)
     if run_ts is None:
-        run_ts = runs.agg(F.max("run_ts")).first()[0]
+        run_ts = latest_complete_run(spark, root)
     return runs.where(F.col("run_ts") == F.lit(run_ts))
