@@ -65,9 +65,10 @@ def smallest_rows_flag(df: DataFrame, k: int, n: int, salt: int, key_cols=ROW_KE
             boundary, need = row["b"], k - seen
             break
         seen += row["count"]
+    # Top-``need`` of one bucket (a per-task top-k and a merge), then its largest.
     edge = (df.where(bucket == F.lit(boundary))
             .select(_rank_struct(h, key_cols).alias("s"))
-            .orderBy("s").offset(need - 1).first()["s"])
+            .orderBy("s").limit(need).agg(F.max("s").alias("s")).first()["s"])
     literal = F.struct(F.lit(edge["h"]).alias("h"),
                        *[F.lit(edge[c]).cast(df.schema[c].dataType).alias(c) for c in key_cols])
     return _rank_struct(h, key_cols) <= literal
