@@ -63,12 +63,14 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, root: str, run_ts: str | None = None) -> DataFrame:
-    """One run: ``run_ts`` when given, else the latest completed run.
-
-    The run filter is on the partition column, so only that run's files are
-    listed and read.
-    """
-    runs = read_snapshots(spark, root)
+    """One run: ``run_ts`` when given, else the latest completed run (empty when there is none)."""
     if run_ts is None:
         run_ts = latest_complete_run(spark, root)
-    return runs.where(F.col("run_ts") == F.lit(run_ts))
+    if run_ts is None:
+        return spark.createDataFrame([], schemas.SNAPSHOT)
+    # Only the run's own folder is listed and read, however many runs exist.
+    try:
+        rows = spark.read.schema(schemas.CURATED).parquet(run_path(root, run_ts))
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.SNAPSHOT)
+    return rows.select(F.lit(run_ts).alias("run_ts"), *schemas.CURATED_COLUMNS)
