@@ -48,7 +48,9 @@ def merge_keyed(incoming: DataFrame, root: str, keys: list[str], order: Column,
     if not touched:
         incoming.unpersist()
         return 0
-    stored = read_keyed(spark, root)
+    # The batch's schema fixes the stored types, partition column included,
+    # so partition values are never reinterpreted by type inference.
+    stored = read_keyed(spark, root, schema=incoming.schema)
     rows = incoming
     if stored is not None:
         stored = stored.where(F.col(partition_col).isin(touched)).select(*columns)
