@@ -51,6 +51,32 @@ WHERE code <> '' AND stamp IS NOT NULL
 """
 
 
+# Accepted objects sharing an exact body: one row per body.
+DUPLICATE_PAYLOAD_OBJECTS_SQL = """
+WITH acc AS (
+  SELECT object_path, last_modified, size_bytes, body FROM landed_objects
+  WHERE lower(object_path) LIKE '%.json' AND size_bytes > 0),
+grouped AS (
+  SELECT count(*) AS copies, arg_min(object_path, (last_modified, object_path)) AS first_path,
+         list(object_path ORDER BY object_path) AS paths, any_value(size_bytes) AS size_bytes
+  FROM acc GROUP BY body HAVING count(*) > 1)
+SELECT first_path, copies, list_filter(paths, lambda p: p <> first_path) AS other_paths, size_bytes
+FROM grouped
+"""
+
+# The same groups, one row per copy.
+DUPLICATE_PAYLOAD_COPIES_SQL = """
+WITH acc AS (
+  SELECT object_path, last_modified, size_bytes, body FROM landed_objects
+  WHERE lower(object_path) LIKE '%.json' AND size_bytes > 0),
+grouped AS (
+  SELECT body, count(*) AS copies, arg_min(object_path, (last_modified, object_path)) AS first_path
+  FROM acc GROUP BY body HAVING count(*) > 1)
+SELECT g.first_path, g.copies, a.object_path, a.size_bytes
+FROM acc a JOIN grouped g ON a.body = g.body
+"""
+
+
 def _landed(spark, root):
     return tables.landed_objects(spark, root)
 
