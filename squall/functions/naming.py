@@ -20,8 +20,20 @@ def accepted_object(path="object_path", size="size_bytes") -> Column:
 
 
 def run_stamp(ts) -> Column:
-    """Format a timestamp as the run stamp yyyyMMdd_HHmmss (in the UTC session)."""
-    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, STAMP_FORMAT)
+    """Format an instant as the UTC stamp yyyyMMdd_HHmmss, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(F.to_utc_timestamp(t, F.current_timezone()), STAMP_FORMAT)
+
+
+def parse_stamp(stamp: Column) -> Column:
+    """The instant of a UTC stamp yyyyMMdd_HHmmss; NULL when it is not a valid date and time."""
+    valid = stamp.rlike(r"^[0-9]{8}_[0-9]{6}$")
+
+    def part(start, length):
+        return F.substring(stamp, start, length).cast("int")
+    made = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
+                                part(14, 2).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(valid, made)
 
 
 def landing_object_name(code, received_at, prefix: str = RAW_PREFIX) -> Column:
@@ -39,7 +51,7 @@ def object_file_name(path="object_path") -> Column:
 def fetch_stamp(path="object_path") -> Column:
     """The UTC fetch second in a file name ending '_yyyyMMdd_HHmmss.<suffix>', else NULL."""
     stamp = F.regexp_extract(object_file_name(path), _FETCH_STAMP, 1)
-    return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit(STAMP_FORMAT))
+    return parse_stamp(F.nullif(stamp, F.lit("")))
 
 
 def code_and_stamp(path="object_path") -> tuple[Column, Column]:
@@ -47,4 +59,4 @@ def code_and_stamp(path="object_path") -> tuple[Column, Column]:
     name = object_file_name(path)
     code = F.nullif(F.regexp_extract(name, _CODE_AND_STAMP, 1), F.lit(""))
     stamp = F.nullif(F.regexp_extract(name, _CODE_AND_STAMP, 2), F.lit(""))
-    return code, F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT))
+    return code, parse_stamp(stamp)

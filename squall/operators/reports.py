@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squall.functions.utc import utc_date, utc_hour
 from squall.operators.score import score_delays
 from squall.rules import (
     BUCKET_15_29, BUCKET_30_59, BUCKET_60_PLUS, BUCKET_ON_TIME, DEFAULT_RULES, DELAY_SOURCE,
@@ -131,7 +132,7 @@ def airport_condition_delays(df: DataFrame) -> DataFrame:
 def daily_airport_summary(df: DataFrame) -> DataFrame:
     """Per run, airport and UTC day: rows, delays and weather extremes."""
     return (df.where(F.col("obs_time_utc").isNotNull())
-            .withColumn("day", F.to_date("obs_time_utc"))
+            .withColumn("day", utc_date("obs_time_utc"))
             .groupBy("run_ts", "airport_code", "day")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("data_source") == REAL_SOURCE).alias("real_rows"),
@@ -145,7 +146,7 @@ def daily_airport_summary(df: DataFrame) -> DataFrame:
 def delay_by_hour_of_day(df: DataFrame) -> DataFrame:
     """Mean delay and delayed share by UTC hour of day, per run and airport."""
     return (df.where(F.col("obs_time_utc").isNotNull())
-            .withColumn("hour", F.hour("obs_time_utc"))
+            .withColumn("hour", utc_hour("obs_time_utc"))
             .groupBy("run_ts", "airport_code", "hour")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.avg("delay_minutes").alias("avg_delay"),
@@ -383,7 +384,7 @@ def station_hour_duplicates(df: DataFrame) -> DataFrame:
 def daily_station_weather(latest: DataFrame, unmatched: str = "UNK") -> DataFrame:
     """Daily weather per station from one reading per hour (the latest fetch)."""
     base = (latest.where(F.col("airport_code") != unmatched)
-            .withColumn("day", F.to_date("obs_time_utc")))
+            .withColumn("day", utc_date("obs_time_utc")))
     per_cond = base.groupBy("airport_code", "day", "weather_main").agg(
         F.count(F.lit(1)).alias("hours"),
         F.min("temp_c").alias("min_temp"), F.max("temp_c").alias("max_temp"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from squall.functions.utc import utc_month
 from squall.sources import keyed
 
 KEYS = ["airport_code", "obs_time_utc"]
@@ -33,7 +34,7 @@ def merge_hourly_updates(batch: DataFrame, batch_id: int, table_root: str) -> No
     """
     rows = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
     keyed.merge_keyed(rows, table_root, KEYS, F.col("batch_id"), "obs_month",
-                      F.date_format("obs_time_utc", "yyyy-MM"))
+                      utc_month("obs_time_utc"))
 
 
 def start_hourly_delays(curated: DataFrame, table_root: str, checkpoint_path: str,

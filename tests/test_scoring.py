@@ -50,3 +50,40 @@ def test_nan_wind_scores_as_strongest(spark):
                                 "airport_code string, dt long, weather_main string, wind_speed double, clouds int")
           .withColumn("obs_time_utc", F.timestamp_seconds("dt")))
     assert score_delays(df).first().severity_score == 35
+
+
+def test_stamps_are_utc_in_any_session_zone(spark):
+    from squall.functions.naming import fetch_stamp, landing_object_name, run_stamp
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Dublin", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([("DUB", "raw/onecall/DUB_20240701_123456.json", "raw/onecall/X_20241399_000000.json")],
+                                       "code string, path string, bad string")
+            row = df.select(
+                landing_object_name("code", F.timestamp_seconds(F.lit(1719837296))).alias("name"),
+                run_stamp(F.timestamp_seconds(F.lit(1719837296))).alias("stamp"),
+                F.unix_seconds(fetch_stamp("path")).alias("fetched"),
+                fetch_stamp("bad").alias("bad_stamp")).first()
+            assert row.name == "raw/onecall/DUB_20240701_123456.json"
+            assert row.stamp == "20240701_123456"
+            assert row.fetched == 1719837296
+            assert row.bad_stamp is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_daily_and_hourly_reports_use_utc_days(spark):
+    from squall.operators.reports import daily_airport_summary, delay_by_hour_of_day
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("r", "DUB", "real_api", 10, True, 20, 1.0, 2.0)],
+                                   "run_ts string, airport_code string, data_source string, delay_minutes int, "
+                                   "is_delayed boolean, severity_score int, temp_c double, wind_speed double")
+        df = df.withColumn("obs_time_utc", F.timestamp_seconds(F.lit(1704067200 + 2 * 3600)))
+        day = daily_airport_summary(df).first().day
+        hour = delay_by_hour_of_day(df).first().hour
+        assert (str(day), hour) == ("2024-01-01", 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
