@@ -122,11 +122,11 @@ def readable_payloads(landed: DataFrame) -> DataFrame:
 
 
 def payload_documents(landed: DataFrame) -> DataFrame:
-    """Accepted objects with ``doc`` (NULL when unreadable), without filtering.
+    """Accepted objects with ``doc`` (NULL when unreadable), unreadable ones kept.
 
     Downstream generators emit nothing for a NULL document, so curation
-    needs no filter on ``readable``; leaving it out keeps the parse in a
-    single projection instead of being copied into a pushed-down filter.
+    needs no filter on ``readable`` and can still count the unreadable
+    objects it passes over.
     """
     return parsed_payloads(landed)
 
