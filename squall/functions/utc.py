@@ -24,3 +24,12 @@ def utc_hour(ts) -> Column:
 def utc_month(ts) -> Column:
     """The UTC month of an instant as 'yyyy-MM'."""
     return F.date_format(_utc_wall_clock(ts), "yyyy-MM")
+
+
+# Partition granularities for keyed tables, as UTC date patterns.
+GRANULARITY_PATTERNS = {"month": "yyyy-MM", "day": "yyyy-MM-dd", "hour": "yyyy-MM-dd-HH"}
+
+
+def utc_period(ts, granularity: str = "month") -> Column:
+    """The UTC month, day or hour of an instant, as text that sorts as time."""
+    return F.date_format(_utc_wall_clock(ts), GRANULARITY_PATTERNS[granularity])
