@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squall.operators import reports
 from squall.plans.workspace import job_folder
+from squall.plans.xxhash_sql import rescored_sql
 from squall.rules import DEFAULT_RULES, ScoringRules
 from squall.sources import tables
 
@@ -180,6 +181,27 @@ SELECT * FROM curated_runs WHERE run_ts = (SELECT max(run_ts) FROM curated_runs)
 """
 
 
+# Stored scores recomputed from each row's own columns (noise = xxhash64 in SQL).
+_SCORE_MISMATCH = ("new_severity_score IS DISTINCT FROM severity_score OR new_delay_minutes IS DISTINCT FROM "
+                   "delay_minutes OR new_is_delayed IS DISTINCT FROM is_delayed OR new_delay_bucket IS DISTINCT FROM "
+                   "delay_bucket")
+
+AUDIT_SNAPSHOT_SCORES_SQL = rescored_sql("curated_runs", DEFAULT_RULES) + f"""
+SELECT run_ts, count(*) AS rows,
+       count(*) FILTER (WHERE {_SCORE_MISMATCH}) AS score_mismatches,
+       count(*) FILTER (WHERE NOT (coalesce(data_source IN ('real_api', 'synthetic'), false)
+                                   AND coalesce(delay_source = 'simulated', false))) AS label_errors
+FROM scored GROUP BY run_ts
+"""
+
+AUDIT_SNAPSHOT_SCORE_ROWS_SQL = rescored_sql("curated_runs", DEFAULT_RULES) + f"""
+SELECT run_ts, lat, lon, timezone, temp_c, feels_like_c, humidity, wind_speed, clouds, weather_main,
+       weather_description, obs_time_utc, data_source, airport_code, delay_source, severity_score, delay_minutes,
+       is_delayed, delay_bucket, new_severity_score, new_delay_minutes, new_is_delayed, new_delay_bucket
+FROM scored WHERE {_SCORE_MISMATCH}
+"""
+
+
 def _runs(spark: SparkSession, root: str) -> DataFrame:
     return tables.curated_runs(spark, root)
 
@@ -290,6 +312,12 @@ DOUBLED_RULES = DEFAULT_RULES.with_values(
 )
 
 
+RESCORE_SNAPSHOT_RULES_SQL = rescored_sql("curated_runs", DOUBLED_RULES) + """
+SELECT run_ts, delay_bucket AS stored_bucket, new_delay_bucket AS new_bucket, count(*) AS rows
+FROM scored GROUP BY ALL
+"""
+
+
 def rescore_snapshot_rules(spark: SparkSession, root: str, rules: ScoringRules = DOUBLED_RULES) -> DataFrame:
     """What-if: how stored delay buckets move when the runs are rescored under ``rules``."""
     return reports.rescore_bucket_changes(_runs(spark, root), rules)

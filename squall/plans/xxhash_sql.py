@@ -1,0 +1,166 @@
+"""DuckDB SQL text for Spark's ``xxhash64`` noise and the scoring rules.
+
+Spark's ``xxhash64(a, b, c)`` is XXH64 chained from seed 42, each hash
+seeding the next, NULL arguments skipped; strings are hashed as UTF-8 and
+timestamps as eight little-endian bytes of epoch microseconds.  DuckDB has
+no such function, so these builders spell XXH64 out in SQL (unsigned
+128-bit arithmetic reduced modulo 2^64, bytes read from the hex of the
+string), one CTE per step so every intermediate value is computed once.
+The statements built here state what the score audits return, for tests.
+"""
+
+from __future__ import annotations
+
+from squall.rules import BUCKET_15_29, BUCKET_30_59, BUCKET_60_PLUS, BUCKET_ON_TIME, ScoringRules
+
+# XXH64 primes and the modulus 2^64.
+M = "18446744073709551616"
+P1, P2, P3, P4, P5 = ("11400714785074694791", "14029467366897019727", "1609587929392839161",
+                      "9650029242287828579", "2870177450012600261")
+
+
+def mul(a, b):
+    """a * b modulo 2^64."""
+    return f"((({a})::UHUGEINT * ({b})::UHUGEINT) % {M}::UHUGEINT)"
+
+
+def add(a, b):
+    """a + b modulo 2^64."""
+    return f"((({a})::UHUGEINT + ({b})::UHUGEINT) % {M}::UHUGEINT)"
+
+
+def rotl(x, r):
+    """64-bit rotate left by r."""
+    return f"(((({x}) << {r}::UHUGEINT) % {M}::UHUGEINT) | (({x}) >> {64 - r}::UHUGEINT))"
+
+
+def xor(a, b):
+    """Bitwise exclusive or."""
+    return f"xor(({a})::UHUGEINT, ({b})::UHUGEINT)"
+
+
+def byte(hx, i):
+    """Byte i (0-based) of a hex string."""
+    return f"(('0x' || substr({hx}, 2 * ({i}) + 1, 2))::UBIGINT)::UHUGEINT"
+
+
+def word(hx, start, nbytes):
+    """Little-endian word of nbytes bytes from byte ``start`` of a hex string."""
+    parts = f"list_transform(range({nbytes}), lambda k: {byte(hx, f'({start}) + k')} << (8 * k)::UHUGEINT)"
+    return f"list_reduce({parts}, lambda x, y: x | y, 0::UHUGEINT)"
+
+
+def round8(h, w):
+    """Absorb one 8-byte word."""
+    return add(mul(rotl(xor(h, mul(rotl(mul(w, P2), 31), P1)), 27), P1), P4)
+
+
+def round4(h, w):
+    """Absorb one 4-byte word."""
+    return add(mul(rotl(xor(h, mul(w, P1)), 23), P2), P3)
+
+
+def round1(h, b):
+    """Absorb one byte."""
+    return mul(rotl(xor(h, mul(b, P5)), 11), P1)
+
+
+def lane(acc, w):
+    """One accumulator round: rotl(acc + w * P2, 31) * P1."""
+    return mul(rotl(add(acc, mul(w, P2)), 31), P1)
+
+
+def string_hash_stages(hx, n, seed, out, p):
+    """CTE select-expressions (name, expr) computing XXH64 of the bytes in hex ``hx`` of length ``n``."""
+    v = f"{p}_v"
+    init = (f"{{'v1': {add(add(seed, P1), P2)}, 'v2': {add(seed, P2)}, 'v3': ({seed})::UHUGEINT, "
+            f"'v4': (({seed})::UHUGEINT + {M}::UHUGEINT - {P1}::UHUGEINT) % {M}::UHUGEINT}}")
+    stripe = ("lambda acc, j: {" + ", ".join(
+        f"'v{i}': {lane(f'acc.v{i}', word(hx, f'32 * j + {8 * (i - 1)}', 8))}" for i in (1, 2, 3, 4)) + "}")
+    stages = [(v, f"list_reduce(range(({n}) // 32), {stripe}, {init})")]
+    merged = add(add(add(rotl(f"{v}.v1", 1), rotl(f"{v}.v2", 7)), rotl(f"{v}.v3", 12)), rotl(f"{v}.v4", 18))
+    stages.append((f"{p}_m0", merged))
+    for i in (1, 2, 3, 4):
+        prev = f"{p}_m{i - 1}"
+        stages.append((f"{p}_m{i}", add(mul(xor(prev, lane("0", f"{v}.v{i}")), P1), P4)))
+    start = f"CASE WHEN ({n}) >= 32 THEN {p}_m4 ELSE {add(seed, P5)} END"
+    stages.append((f"{p}_s", add(start, n)))
+    base = f"(({n}) // 32) * 32"
+    eight = f"list_reduce(range((({n}) % 32) // 8), lambda acc, j: {round8('acc', word(hx, f'{base} + 8 * j', 8))}, {p}_s)"
+    stages.append((f"{p}_h8", eight))
+    off4 = f"({base} + ((({n}) % 32) // 8) * 8)"
+    stages.append((f"{p}_h4", f"CASE WHEN ({n}) % 8 >= 4 THEN {round4(f'{p}_h8', word(hx, off4, 4))} ELSE {p}_h8 END"))
+    off1 = f"({off4} + CASE WHEN ({n}) % 8 >= 4 THEN 4 ELSE 0 END)"
+    stages.append((f"{p}_h1", f"list_reduce(range({off1}, {n}), lambda acc, i: {round1('acc', byte(hx, 'i'))}, {p}_h4)"))
+    stages.append((f"{p}_a1", mul(xor(f"{p}_h1", f"{p}_h1 >> 33::UHUGEINT"), P2)))
+    stages.append((f"{p}_a2", mul(xor(f"{p}_a1", f"{p}_a1 >> 29::UHUGEINT"), P3)))
+    stages.append((out, xor(f"{p}_a2", f"{p}_a2 >> 32::UHUGEINT")))
+    return stages
+
+
+def chain(source, stages):
+    """Wrap each stage in its own CTE so every intermediate value is computed once."""
+    ctes, prev = [], source
+    for i, (name, expr) in enumerate(stages):
+        cte = f"s{i}"
+        ctes.append(f"{cte} AS (SELECT *, {expr} AS {name} FROM {prev})")
+        prev = cte
+    return ctes, prev
+
+
+def _timestamp_stages(us, seed, out, p):
+    """XXH64 of one 8-byte little-endian word (epoch microseconds, two's complement)."""
+    word_value = f"((({us})::HUGEINT + {M}::HUGEINT) % {M}::HUGEINT)::UHUGEINT"
+    return [
+        (f"{p}_h", round8(add(add(seed, P5), "8"), word_value)),
+        (f"{p}_a1", mul(xor(f"{p}_h", f"{p}_h >> 33::UHUGEINT"), P2)),
+        (f"{p}_a2", mul(xor(f"{p}_a1", f"{p}_a1 >> 29::UHUGEINT"), P3)),
+        (out, xor(f"{p}_a2", f"{p}_a2 >> 32::UHUGEINT")),
+    ]
+
+
+def noise_ctes(table: str, code: str = "airport_code", ts: str = "obs_time_utc", main: str = "weather_main",
+               modulus: int = 100) -> tuple[list[str], str]:
+    """CTEs adding ``noise`` = pmod(xxhash64(code, ts, main), modulus) to every row of ``table``."""
+    prep = (f"n0 AS (SELECT *, hex(encode({code})) AS _a_hx, octet_length(encode({code})) AS _a_n, "
+            f"hex(encode({main})) AS _m_hx, octet_length(encode({main})) AS _m_n, epoch_us({ts}) AS _us "
+            f"FROM {table})")
+    stages = string_hash_stages("_a_hx", "_a_n", "42", "_a_hash", "_a")
+    stages.append(("_seed_t", f"CASE WHEN {code} IS NULL THEN 42::UHUGEINT ELSE _a_hash END"))
+    stages += _timestamp_stages("_us", "_seed_t", "_t_hash", "_t")
+    stages.append(("_seed_m", f"CASE WHEN _us IS NULL THEN _seed_t ELSE _t_hash END"))
+    stages += string_hash_stages("_m_hx", "_m_n", "_seed_m", "_m_hash", "_m")
+    stages.append(("_h", f"CASE WHEN {main} IS NULL THEN _seed_m ELSE _m_hash END"))
+    signed = f"(CASE WHEN _h >= 9223372036854775808::UHUGEINT THEN _h::HUGEINT - {M}::HUGEINT ELSE _h::HUGEINT END)"
+    stages.append(("noise", f"CAST(((({signed}) % {modulus}) + {modulus}) % {modulus} AS INTEGER)"))
+    ctes, last = chain("n0", stages)
+    return [prep] + ctes, last
+
+
+def severity_sql(rules: ScoringRules, main: str = "weather_main", wind: str = "wind_speed",
+                 clouds: str = "clouds") -> str:
+    """The severity score of ``rules`` as a SQL expression."""
+    cond = " ".join(f"WHEN {main} = '{k}' THEN {v}" for k, v in rules.condition_points.items())
+    winds = " ".join(f"WHEN {wind} >= {t} THEN {v}" for t, v in sorted(rules.wind_steps, reverse=True))
+    cloud = " ".join(f"WHEN {clouds} >= {t} THEN {v}" for t, v in sorted(rules.cloud_steps, reverse=True))
+    total = (f"{rules.base} + (CASE {cond} ELSE 0 END) + (CASE {winds} ELSE 0 END) + (CASE {cloud} ELSE 0 END)")
+    return f"CAST(least({rules.score_high}, greatest({rules.score_low}, {total})) AS INTEGER)"
+
+
+def scored_cte(source: str, rules: ScoringRules, name: str = "scored") -> str:
+    """A CTE adding new_severity_score, new_delay_minutes, new_is_delayed and new_delay_bucket."""
+    first, second, third = rules.bucket_edges
+    return (f"{name}0 AS (SELECT *, {severity_sql(rules)} AS new_severity_score FROM {source}), "
+            f"{name}1 AS (SELECT *, CAST(greatest(0, noise // {rules.noise_divisor} + new_severity_score // "
+            f"{rules.severity_divisor}) AS INTEGER) AS new_delay_minutes FROM {name}0), "
+            f"{name} AS (SELECT *, new_delay_minutes >= {rules.delayed_threshold} AS new_is_delayed, "
+            f"CASE WHEN new_delay_minutes < {first} THEN '{BUCKET_ON_TIME}' "
+            f"WHEN new_delay_minutes < {second} THEN '{BUCKET_15_29}' "
+            f"WHEN new_delay_minutes < {third} THEN '{BUCKET_30_59}' ELSE '{BUCKET_60_PLUS}' END AS new_delay_bucket "
+            f"FROM {name}1)")
+
+
+def rescored_sql(table: str, rules: ScoringRules) -> str:
+    """``WITH ...`` prefix whose last CTE, ``scored``, holds the rows of ``table`` rescored by ``rules``."""
+    ctes, last = noise_ctes(table)
+    return "WITH " + ", ".join(ctes + [scored_cte(last, rules)])
