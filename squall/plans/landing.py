@@ -16,6 +16,8 @@ from squall.operators.score import score_delays
 from squall.operators.stations import assign_airport as match_stations
 from squall.plans.publish import quarantine_and_curate
 from squall.plans.workspace import job_folder
+from squall.plans.xxhash_sql import scoring_ctes
+from squall.rules import DEFAULT_RULES
 from squall.sources import landing, tables
 
 # Accepted objects, by the same rule the curation uses.
@@ -77,6 +79,180 @@ FROM acc a JOIN grouped g ON a.body = g.body
 """
 
 
+def _json_number(doc: str, path: str) -> str:
+    """A JSON number read as a double; NULL for anything else (as a declared double field)."""
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract_string({doc}, '{path}') AS DOUBLE) END")
+
+
+def _json_integer(doc: str, path: str, sql_type: str = "INTEGER") -> str:
+    """A JSON integer literal that fits ``sql_type``; NULL for 87.5, 88.0, text or anything else."""
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string({doc}, '{path}') AS {sql_type}) END")
+
+
+def _json_text(doc: str, path: str) -> str:
+    """A JSON string's text; another non-null value as its JSON text (as a declared string field)."""
+    return (f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN json_extract_string({doc}, '{path}') "
+            f"WHEN json_type({doc}, '{path}') <> 'NULL' THEN CAST(json_extract({doc}, '{path}') AS VARCHAR) END")
+
+
+# Accepted objects, their first JSON document (a body may hold one per line),
+# and one flat row per hourly element of every readable document.
+FLAT_HOURLY_CTES = f"""
+acc AS (
+  SELECT object_path, last_modified, body FROM landed_objects
+  WHERE lower(object_path) LIKE '%.json' AND size_bytes > 0),
+docs AS (
+  SELECT object_path, last_modified,
+         CASE WHEN json_valid(body) THEN body
+              WHEN json_valid(split_part(body, chr(10), 1)) THEN split_part(body, chr(10), 1) END AS doc
+  FROM acc),
+readable AS (SELECT * FROM docs WHERE json_type(doc) = 'OBJECT'),
+elems AS (
+  SELECT object_path, last_modified, doc,
+         UNNEST(range(CASE WHEN json_type(doc, '$.hourly') = 'ARRAY'
+                           THEN CAST(json_array_length(doc, '$.hourly') AS BIGINT) ELSE 0 END)) AS pos
+  FROM readable),
+elem AS (SELECT *, json_extract(doc, '$.hourly[' || pos || ']') AS h FROM elems),
+flat AS (
+  SELECT object_path, last_modified, CAST(pos AS INTEGER) AS position,
+         {_json_number('doc', '$.lat')} AS lat, {_json_number('doc', '$.lon')} AS lon,
+         {_json_text('doc', '$.timezone')} AS timezone,
+         to_timestamp({_json_integer('h', '$.dt', 'BIGINT')}) AS obs_time_utc,
+         {_json_number('h', '$.temp')} AS temp_c, {_json_number('h', '$.feels_like')} AS feels_like_c,
+         {_json_integer('h', '$.humidity')} AS humidity, {_json_number('h', '$.wind_speed')} AS wind_speed,
+         {_json_integer('h', '$.clouds')} AS clouds,
+         {_json_text('h', '$.weather[0].main')} AS weather_main,
+         {_json_text('h', '$.weather[0].description')} AS weather_description
+  FROM elem),
+matched AS (
+  SELECT f.*, coalesce(s.airport_code, 'UNK') AS airport_code
+  FROM flat f LEFT JOIN stations s ON f.lat = s.lat AND f.lon = s.lon)"""
+
+FLATTEN_HOURLY_SQL = "WITH" + FLAT_HOURLY_CTES + """
+SELECT object_path, position, lat, lon, timezone, obs_time_utc, temp_c, feels_like_c, humidity, wind_speed, clouds,
+       weather_main, weather_description
+FROM flat
+"""
+
+_SCORED_LANDING = "WITH" + FLAT_HOURLY_CTES + ", " + ", ".join(scoring_ctes("matched", DEFAULT_RULES))
+
+SCORE_HOURLY_SQL = _SCORED_LANDING + """
+SELECT object_path, position, airport_code, noise, new_severity_score AS severity_score,
+       new_delay_minutes AS delay_minutes, new_is_delayed AS is_delayed, new_delay_bucket AS delay_bucket
+FROM scored
+"""
+
+_CURATED_SELECT = """
+SELECT lat, lon, timezone, temp_c, feels_like_c, humidity, wind_speed, clouds, weather_main, weather_description,
+       obs_time_utc, 'real_api' AS data_source, airport_code, new_severity_score AS severity_score,
+       new_delay_minutes AS delay_minutes, new_is_delayed AS is_delayed, new_delay_bucket AS delay_bucket,
+       'simulated' AS delay_source
+FROM scored
+"""
+
+CURATE_LANDED_OBJECTS_SQL = _SCORED_LANDING + _CURATED_SELECT
+
+AIRPORT_DELAY_DASHBOARD_SQL = _SCORED_LANDING + """, curated AS (""" + _CURATED_SELECT + """)
+SELECT airport_code, count(*) AS rows, count(*) FILTER (WHERE is_delayed) AS delayed_rows,
+       count(*) FILTER (WHERE delay_bucket = 'On-time') AS on_time,
+       count(*) FILTER (WHERE delay_bucket = '15–29') AS b15_29,
+       count(*) FILTER (WHERE delay_bucket = '30–59') AS b30_59,
+       count(*) FILTER (WHERE delay_bucket = '60+') AS b60_plus,
+       avg(delay_minutes) AS avg_delay, quantile_cont(delay_minutes, 0.5) AS median_delay,
+       max(delay_minutes) AS max_delay
+FROM curated GROUP BY airport_code
+"""
+
+
+READ_PAYLOADS_SQL = "WITH" + FLAT_HOURLY_CTES + """
+SELECT object_path, json_type(doc) IS NOT DISTINCT FROM 'OBJECT' AS readable,
+       CASE WHEN json_type(doc) = 'OBJECT' THEN """ + _json_number("doc", "$.lat") + """ END AS lat,
+       CASE WHEN json_type(doc) = 'OBJECT' THEN """ + _json_number("doc", "$.lon") + """ END AS lon,
+       CASE WHEN json_type(doc) = 'OBJECT' THEN """ + _json_text("doc", "$.timezone") + """ END AS timezone,
+       CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.hourly') = 'ARRAY'
+            THEN CAST(json_array_length(doc, '$.hourly') AS INTEGER) END AS hourly_count
+FROM docs
+"""
+
+ASSIGN_AIRPORT_SQL = "WITH" + FLAT_HOURLY_CTES + """,
+coords AS (SELECT object_path, """ + _json_number("doc", "$.lat") + """ AS lat, """ + _json_number("doc", "$.lon") + """ AS lon
+           FROM readable)
+SELECT c.object_path, c.lat, c.lon, coalesce(s.airport_code, 'UNK') AS airport_code
+FROM coords c LEFT JOIN stations s ON c.lat = s.lat AND c.lon = s.lon
+"""
+
+UNMATCHED_COORDINATES_SQL = "WITH" + FLAT_HOURLY_CTES + """,
+coords AS (SELECT """ + _json_number("doc", "$.lat") + """ AS lat, """ + _json_number("doc", "$.lon") + """ AS lon,
+                  CASE WHEN json_type(doc, '$.hourly') = 'ARRAY' THEN json_array_length(doc, '$.hourly') ELSE 0 END AS n
+           FROM readable)
+SELECT c.lat, c.lon, count(*) AS objects, CAST(sum(c.n) AS BIGINT) AS hourly_rows
+FROM coords c ANTI JOIN stations s ON c.lat = s.lat AND c.lon = s.lon
+GROUP BY c.lat, c.lon
+"""
+
+CONDITION_VOCABULARY_SQL = "WITH" + FLAT_HOURLY_CTES + """
+SELECT weather_main, weather_description, count(*) AS rows, count(DISTINCT object_path) AS objects,
+       CASE weather_main WHEN 'Thunderstorm' THEN 45 WHEN 'Snow' THEN 35 WHEN 'Rain' THEN 25
+                         WHEN 'Drizzle' THEN 15 WHEN 'Fog' THEN 18 ELSE 0 END AS condition_points
+FROM flat GROUP BY weather_main, weather_description
+"""
+
+_CURATED_WITH_LINEAGE = _SCORED_LANDING + """, curated AS (
+SELECT object_path, last_modified, position, lat, lon, timezone, temp_c, feels_like_c, humidity, wind_speed, clouds,
+       weather_main, weather_description, obs_time_utc, airport_code, new_severity_score AS severity_score,
+       new_delay_minutes AS delay_minutes, new_is_delayed AS is_delayed, new_delay_bucket AS delay_bucket
+FROM scored)"""
+
+HOURLY_NULL_PROFILE_SQL = _CURATED_WITH_LINEAGE + """
+SELECT airport_code, count(*) AS rows, count(*) FILTER (WHERE temp_c IS NULL) AS null_temp,
+       count(*) FILTER (WHERE feels_like_c IS NULL) AS null_feels_like, count(*) FILTER (WHERE humidity IS NULL) AS null_humidity,
+       count(*) FILTER (WHERE wind_speed IS NULL) AS null_wind, count(*) FILTER (WHERE clouds IS NULL) AS null_clouds,
+       count(*) FILTER (WHERE weather_main IS NULL) AS null_condition,
+       count(*) FILTER (WHERE obs_time_utc IS NULL) AS null_obs_time
+FROM curated GROUP BY airport_code
+"""
+
+STATION_HOUR_DUPLICATES_SQL = _CURATED_WITH_LINEAGE + """
+SELECT airport_code, obs_time_utc, count(*) AS rows,
+       count(DISTINCT (temp_c, feels_like_c, humidity, wind_speed, clouds, weather_main, weather_description)) AS distinct_readings,
+       max(delay_minutes) - min(delay_minutes) AS delay_spread
+FROM curated GROUP BY airport_code, obs_time_utc HAVING count(*) > 1
+"""
+
+# One reading per airport-hour: latest fetch stamp (NULL last), then last write, path and position.
+_LATEST_READINGS = _CURATED_WITH_LINEAGE + r""", stamped AS (
+  SELECT *, timezone('UTC', try_strptime(nullif(regexp_extract(regexp_extract(object_path, '[^/]*$'),
+                                                                '([0-9]{8}_[0-9]{6})\.[^/.]+$', 1), ''),
+                                          '%Y%m%d_%H%M%S')) AS fetched_at
+  FROM curated WHERE obs_time_utc IS NOT NULL),
+latest AS (
+  SELECT * FROM stamped
+  QUALIFY row_number() OVER (PARTITION BY airport_code, obs_time_utc
+                             ORDER BY fetched_at DESC NULLS LAST, last_modified DESC, object_path DESC, position DESC) = 1)"""
+
+LATEST_READING_PER_STATION_HOUR_SQL = _LATEST_READINGS + """
+SELECT airport_code, obs_time_utc, fetched_at, temp_c, feels_like_c, humidity, wind_speed, clouds, weather_main,
+       weather_description, severity_score, delay_minutes, is_delayed, delay_bucket
+FROM latest
+"""
+
+DAILY_STATION_WEATHER_SQL = _LATEST_READINGS + """,
+days AS (SELECT *, CAST(timezone('UTC', obs_time_utc) AS DATE) AS day FROM latest WHERE airport_code <> 'UNK'),
+mains AS (
+  SELECT airport_code, day, weather_main, count(*) AS n FROM days WHERE weather_main IS NOT NULL
+  GROUP BY airport_code, day, weather_main
+  QUALIFY row_number() OVER (PARTITION BY airport_code, day ORDER BY n DESC, weather_main) = 1)
+SELECT d.airport_code, d.day, count(*) AS hours, min(d.temp_c) AS min_temp, max(d.temp_c) AS max_temp,
+       max(d.wind_speed) AS max_wind,
+       count(*) FILTER (WHERE d.weather_main IN ('Rain', 'Drizzle', 'Snow', 'Thunderstorm')) AS wet_hours,
+       any_value(m.weather_main) AS main_condition, count(*) FILTER (WHERE d.is_delayed) AS delayed_hours
+FROM days d LEFT JOIN mains m ON d.airport_code = m.airport_code AND d.day = m.day
+GROUP BY d.airport_code, d.day
+"""
+
+
 def _landed(spark, root):
     return tables.landed_objects(spark, root)
 

@@ -99,11 +99,11 @@ def string_hash_stages(hx, n, seed, out, p):
 
 
 def chain(source, stages):
-    """Wrap each stage in its own CTE so every intermediate value is computed once."""
+    """Wrap each stage in its own materialised CTE so every intermediate value is computed once."""
     ctes, prev = [], source
     for i, (name, expr) in enumerate(stages):
         cte = f"s{i}"
-        ctes.append(f"{cte} AS (SELECT *, {expr} AS {name} FROM {prev})")
+        ctes.append(f"{cte} AS MATERIALIZED (SELECT *, {expr} AS {name} FROM {prev})")
         prev = cte
     return ctes, prev
 
@@ -160,7 +160,12 @@ def scored_cte(source: str, rules: ScoringRules, name: str = "scored") -> str:
             f"FROM {name}1)")
 
 
+def scoring_ctes(source: str, rules: ScoringRules) -> list[str]:
+    """CTEs after which ``scored`` holds the rows of ``source`` with noise and the ``new_*`` scores."""
+    ctes, last = noise_ctes(source)
+    return ctes + [scored_cte(last, rules)]
+
+
 def rescored_sql(table: str, rules: ScoringRules) -> str:
     """``WITH ...`` prefix whose last CTE, ``scored``, holds the rows of ``table`` rescored by ``rules``."""
-    ctes, last = noise_ctes(table)
-    return "WITH " + ", ".join(ctes + [scored_cte(last, rules)])
+    return "WITH " + ", ".join(scoring_ctes(table, rules))
