@@ -199,13 +199,13 @@ SELECT weather_main, weather_description, count(*) AS rows, count(DISTINCT objec
 FROM flat GROUP BY weather_main, weather_description
 """
 
-_CURATED_WITH_LINEAGE = _SCORED_LANDING + """, curated AS (
+CURATED_ROWS_CTES = _SCORED_LANDING + """, curated AS (
 SELECT object_path, last_modified, position, lat, lon, timezone, temp_c, feels_like_c, humidity, wind_speed, clouds,
        weather_main, weather_description, obs_time_utc, airport_code, new_severity_score AS severity_score,
        new_delay_minutes AS delay_minutes, new_is_delayed AS is_delayed, new_delay_bucket AS delay_bucket
 FROM scored)"""
 
-HOURLY_NULL_PROFILE_SQL = _CURATED_WITH_LINEAGE + """
+HOURLY_NULL_PROFILE_SQL = CURATED_ROWS_CTES + """
 SELECT airport_code, count(*) AS rows, count(*) FILTER (WHERE temp_c IS NULL) AS null_temp,
        count(*) FILTER (WHERE feels_like_c IS NULL) AS null_feels_like, count(*) FILTER (WHERE humidity IS NULL) AS null_humidity,
        count(*) FILTER (WHERE wind_speed IS NULL) AS null_wind, count(*) FILTER (WHERE clouds IS NULL) AS null_clouds,
@@ -214,7 +214,7 @@ SELECT airport_code, count(*) AS rows, count(*) FILTER (WHERE temp_c IS NULL) AS
 FROM curated GROUP BY airport_code
 """
 
-STATION_HOUR_DUPLICATES_SQL = _CURATED_WITH_LINEAGE + """
+STATION_HOUR_DUPLICATES_SQL = CURATED_ROWS_CTES + """
 SELECT airport_code, obs_time_utc, count(*) AS rows,
        count(DISTINCT (temp_c, feels_like_c, humidity, wind_speed, clouds, weather_main, weather_description)) AS distinct_readings,
        max(delay_minutes) - min(delay_minutes) AS delay_spread
@@ -222,7 +222,7 @@ FROM curated GROUP BY airport_code, obs_time_utc HAVING count(*) > 1
 """
 
 # One reading per airport-hour: latest fetch stamp (NULL last), then last write, path and position.
-_LATEST_READINGS = _CURATED_WITH_LINEAGE + r""", stamped AS (
+_LATEST_READINGS = CURATED_ROWS_CTES + r""", stamped AS (
   SELECT *, timezone('UTC', try_strptime(nullif(regexp_extract(regexp_extract(object_path, '[^/]*$'),
                                                                 '([0-9]{8}_[0-9]{6})\.[^/.]+$', 1), ''),
                                           '%Y%m%d_%H%M%S')) AS fetched_at
@@ -253,6 +253,48 @@ GROUP BY d.airport_code, d.day
 """
 
 
+QUARANTINE_UNPARSEABLE_OBJECTS_SQL = """
+WITH acc AS (
+  SELECT object_path, size_bytes, last_modified, body FROM landed_objects
+  WHERE lower(object_path) LIKE '%.json' AND size_bytes > 0),
+docs AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body
+                 WHEN json_valid(split_part(body, chr(10), 1)) THEN split_part(body, chr(10), 1) END AS doc
+  FROM acc)
+SELECT object_path, size_bytes, last_modified, substr(body, 1, 200) AS prefix
+FROM docs WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'
+"""
+
+# Calendar hours 0..8783 of 2024 covered per station; gaps between covered hours,
+# with sentinel hours -1 and 8784 so leading, trailing and total gaps are ordinary gaps.
+STATION_COVERAGE_GAPS_SQL = CURATED_ROWS_CTES + """,
+covered AS (
+  SELECT DISTINCT airport_code,
+         CAST(floor((epoch(obs_time_utc) - epoch(TIMESTAMPTZ '2024-01-01 00:00:00+00')) / 3600) AS BIGINT) AS h
+  FROM curated WHERE airport_code <> 'UNK'),
+marks AS (
+  SELECT airport_code, h FROM covered WHERE h >= 0 AND h < 8784
+  UNION ALL SELECT airport_code, -1 FROM stations
+  UNION ALL SELECT airport_code, 8784 FROM stations),
+gaps AS (
+  SELECT airport_code, lead(h) OVER (PARTITION BY airport_code ORDER BY h) - h - 1 AS gap, h + 1 AS gap_h
+  FROM marks QUALIFY lead(h) OVER (PARTITION BY airport_code ORDER BY h) IS NOT NULL),
+summary AS (
+  SELECT airport_code, max(gap) AS longest, arg_min(gap_h, (-gap, gap_h)) AS start_h, sum(gap) AS missing
+  FROM gaps GROUP BY airport_code)
+SELECT airport_code, CAST(8784 - missing AS BIGINT) AS covered_hours, CAST(missing AS BIGINT) AS missing_hours,
+       CAST(longest AS BIGINT) AS longest_gap_hours,
+       CASE WHEN longest > 0 THEN TIMESTAMPTZ '2024-01-01 00:00:00+00' + to_hours(start_h) END AS gap_start
+FROM summary
+"""
+
+HOURLY_DELAY_COUNTS_SQL = CURATED_ROWS_CTES + """
+SELECT airport_code, obs_time_utc, count(*) AS rows, count(*) FILTER (WHERE is_delayed) AS delayed_rows,
+       CAST(sum(delay_minutes) AS BIGINT) AS total_delay
+FROM curated WHERE obs_time_utc IS NOT NULL GROUP BY airport_code, obs_time_utc
+"""
+
+
 def _landed(spark, root):
     return tables.landed_objects(spark, root)
 
