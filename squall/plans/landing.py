@@ -288,6 +288,41 @@ SELECT airport_code, CAST(8784 - missing AS BIGINT) AS covered_hours, CAST(missi
 FROM summary
 """
 
+# Every reading against the final (latest-fetch) reading of its airport-hour, by lead time.
+FORECAST_REVISIONS_SQL = _LATEST_READINGS + """,
+compared AS (
+  SELECT s.airport_code, s.obs_time_utc, s.fetched_at, s.temp_c, s.wind_speed, s.weather_main,
+         (s.temp_c, s.feels_like_c, s.humidity, s.wind_speed, s.clouds, s.weather_main, s.weather_description)
+           IS DISTINCT FROM (l.temp_c, l.feels_like_c, l.humidity, l.wind_speed, l.clouds, l.weather_main,
+                             l.weather_description) AS revised,
+         abs(s.temp_c - l.temp_c) AS temp_change, abs(s.wind_speed - l.wind_speed) AS wind_change,
+         s.weather_main IS DISTINCT FROM l.weather_main AS condition_changed
+  FROM stamped s JOIN latest l ON s.airport_code = l.airport_code AND s.obs_time_utc = l.obs_time_utc
+  WHERE s.fetched_at IS NOT NULL)
+SELECT airport_code,
+       CAST(floor((epoch_us(obs_time_utc) - epoch_us(fetched_at)) / 3600000000) AS INTEGER) AS lead_hours,
+       count(*) AS readings, count(*) FILTER (WHERE revised) AS revised_readings,
+       avg(temp_change) AS avg_temp_change, max(temp_change) AS max_temp_change,
+       avg(wind_change) AS avg_wind_change, count(*) FILTER (WHERE condition_changed) AS condition_changes
+FROM compared GROUP BY ALL
+"""
+
+# Hourly fields that break the schema or the percentage ranges, with their JSON text.
+HOURLY_FIELD_VIOLATIONS_SQL = "WITH" + FLAT_HOURLY_CTES + """,
+checks AS (
+  SELECT object_path, CAST(pos AS INTEGER) AS position, f.field,
+         CASE WHEN json_type(h, '$.' || f.field) IN ('NULL') OR json_type(h, '$.' || f.field) IS NULL THEN NULL
+              WHEN json_type(h, '$.' || f.field) = 'VARCHAR' THEN json_extract_string(h, '$.' || f.field)
+              ELSE CAST(json_extract(h, '$.' || f.field) AS VARCHAR) END AS raw_value,
+         json_type(h, '$.' || f.field) AS t
+  FROM elem, (VALUES ('humidity'), ('clouds'), ('wind_speed'), ('dt')) AS f(field))
+SELECT object_path, position, field, raw_value FROM checks
+WHERE (field IN ('humidity', 'clouds') AND raw_value IS NOT NULL
+       AND (t NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(raw_value AS HUGEINT) NOT BETWEEN 0 AND 100))
+   OR (field = 'wind_speed' AND raw_value IS NOT NULL AND TRY_CAST(raw_value AS DOUBLE) < 0)
+   OR (field = 'dt' AND raw_value IS NULL)
+"""
+
 HOURLY_DELAY_COUNTS_SQL = CURATED_ROWS_CTES + """
 SELECT airport_code, obs_time_utc, count(*) AS rows, count(*) FILTER (WHERE is_delayed) AS delayed_rows,
        CAST(sum(delay_minutes) AS BIGINT) AS total_delay
