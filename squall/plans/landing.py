@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import quality
-from squall.operators.curate import curate_landed, curate_landed_with_health
+from squall import schemas
+from squall.operators.curate import conform, curate_landed, curate_landed_with_health, curate_payloads
 from squall.operators.flatten import explode_hourly, flatten_hourly
 from squall.operators.latest import forecast_revisions as revisions
 from squall.operators.latest import latest_reading_per_station_hour as latest_readings
@@ -14,7 +15,6 @@ from squall.operators import reports
 from squall.operators.coverage import station_coverage_gaps as coverage_gaps
 from squall.operators.score import score_delays
 from squall.operators.stations import assign_airport as match_stations
-from squall.plans.publish import quarantine_and_curate
 from squall.plans.workspace import job_folder
 from squall.plans.xxhash_sql import scoring_ctes
 from squall.rules import DEFAULT_RULES
@@ -473,3 +473,16 @@ def airport_delay_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """How simulated delays are distributed at each airport, over real curated rows."""
     return reports.delay_distribution(_curated(spark, root), by=("airport_code",))
 
+
+def quarantine_and_curate(spark: SparkSession, landed: DataFrame, stations: DataFrame,
+                          quarantine_path: str, curated_path: str) -> tuple[DataFrame, DataFrame]:
+    """Set unreadable objects aside in their own table and curate the rest.
+
+    The quarantine table keeps path, size, last write and the first 200
+    characters of each unreadable body; the curated table gets the real
+    rows of every readable object.  Both are written, then read back.
+    """
+    quarantine_unparseable(landed).write.mode("overwrite").parquet(quarantine_path)
+    readable = parsed_payloads(landed).where(F.col("readable"))
+    conform(curate_payloads(readable, stations, lineage=False)).write.mode("overwrite").parquet(curated_path)
+    return spark.read.parquet(quarantine_path), spark.read.schema(schemas.CURATED).parquet(curated_path)

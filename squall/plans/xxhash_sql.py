@@ -98,11 +98,11 @@ def string_hash_stages(hx, n, seed, out, p):
     return stages
 
 
-def chain(source, stages):
-    """Wrap each stage in its own materialised CTE so every intermediate value is computed once."""
+def chain(source, stages, prefix="s"):
+    """Wrap each stage in its own materialised CTE (named prefix0, prefix1, ...) so every value is computed once."""
     ctes, prev = [], source
     for i, (name, expr) in enumerate(stages):
-        cte = f"s{i}"
+        cte = f"{prefix}{i}"
         ctes.append(f"{cte} AS MATERIALIZED (SELECT *, {expr} AS {name} FROM {prev})")
         prev = cte
     return ctes, prev
@@ -133,7 +133,7 @@ def noise_ctes(table: str, code: str = "airport_code", ts: str = "obs_time_utc",
     stages.append(("_h", f"CASE WHEN {main} IS NULL THEN _seed_m ELSE _m_hash END"))
     signed = f"(CASE WHEN _h >= 9223372036854775808::UHUGEINT THEN _h::HUGEINT - {M}::HUGEINT ELSE _h::HUGEINT END)"
     stages.append(("noise", f"CAST(((({signed}) % {modulus}) + {modulus}) % {modulus} AS INTEGER)"))
-    ctes, last = chain("n0", stages)
+    ctes, last = chain("n0", stages, prefix="ns")
     return [prep] + ctes, last
 
 
@@ -169,3 +169,24 @@ def scoring_ctes(source: str, rules: ScoringRules) -> list[str]:
 def rescored_sql(table: str, rules: ScoringRules) -> str:
     """``WITH ...`` prefix whose last CTE, ``scored``, holds the rows of ``table`` rescored by ``rules``."""
     return "WITH " + ", ".join(scoring_ctes(table, rules))
+
+
+def int_stages(value, seed, out, p):
+    """XXH64 of a 32-bit integer (four little-endian bytes), as Spark hashes an int column."""
+    word_value = f"((({value})::BIGINT + 4294967296) % 4294967296)::UHUGEINT"
+    return [
+        (f"{p}_h", round4(add(add(seed, P5), "4"), word_value)),
+        (f"{p}_a1", mul(xor(f"{p}_h", f"{p}_h >> 33::UHUGEINT"), P2)),
+        (f"{p}_a2", mul(xor(f"{p}_a1", f"{p}_a1 >> 29::UHUGEINT"), P3)),
+        (out, xor(f"{p}_a2", f"{p}_a2 >> 32::UHUGEINT")),
+    ]
+
+
+def signed(h: str) -> str:
+    """An unsigned 64-bit hash as Spark's signed long."""
+    return f"(CASE WHEN {h} >= 9223372036854775808::UHUGEINT THEN {h}::HUGEINT - {M}::HUGEINT ELSE {h}::HUGEINT END)"
+
+
+def unit_interval(h: str) -> str:
+    """Spark's keyed uniform: the top 53 bits of the hash over 2^53."""
+    return f"(CAST({h} >> 11::UHUGEINT AS DOUBLE) / 9007199254740992.0)"

@@ -112,7 +112,7 @@ def test_curation_plan_has_no_shuffle_and_no_python(spark):
 
 
 def test_quarantine_and_curate_writes_both_tables(spark, tmp_path):
-    from squall.plans.publish import quarantine_and_curate
+    from squall.plans.landing import quarantine_and_curate
     q, cur = quarantine_and_curate(spark, landed(spark), stations(spark), str(tmp_path / "q"), str(tmp_path / "c"))
     assert [r.object_path for r in q.collect()] == ["raw/onecall/DUB_20240101_070000.json"]
     assert cur.count() == curate_landed(landed(spark), stations(spark)).count()
