@@ -136,9 +136,9 @@ SELECT object_path, position, lat, lon, timezone, obs_time_utc, temp_c, feels_li
 FROM flat
 """
 
-_SCORED_LANDING = "WITH" + FLAT_HOURLY_CTES + ", " + ", ".join(scoring_ctes("matched", DEFAULT_RULES))
+SCORED_LANDING_CTES = "WITH" + FLAT_HOURLY_CTES + ", " + ", ".join(scoring_ctes("matched", DEFAULT_RULES))
 
-SCORE_HOURLY_SQL = _SCORED_LANDING + """
+SCORE_HOURLY_SQL = SCORED_LANDING_CTES + """
 SELECT object_path, position, airport_code, noise, new_severity_score AS severity_score,
        new_delay_minutes AS delay_minutes, new_is_delayed AS is_delayed, new_delay_bucket AS delay_bucket
 FROM scored
@@ -152,9 +152,9 @@ SELECT lat, lon, timezone, temp_c, feels_like_c, humidity, wind_speed, clouds, w
 FROM scored
 """
 
-CURATE_LANDED_OBJECTS_SQL = _SCORED_LANDING + _CURATED_SELECT
+CURATE_LANDED_OBJECTS_SQL = SCORED_LANDING_CTES + _CURATED_SELECT
 
-AIRPORT_DELAY_DASHBOARD_SQL = _SCORED_LANDING + """, curated AS (""" + _CURATED_SELECT + """)
+AIRPORT_DELAY_DASHBOARD_SQL = SCORED_LANDING_CTES + """, curated AS (""" + _CURATED_SELECT + """)
 SELECT airport_code, count(*) AS rows, count(*) FILTER (WHERE is_delayed) AS delayed_rows,
        count(*) FILTER (WHERE delay_bucket = 'On-time') AS on_time,
        count(*) FILTER (WHERE delay_bucket = '15–29') AS b15_29,
@@ -199,7 +199,7 @@ SELECT weather_main, weather_description, count(*) AS rows, count(DISTINCT objec
 FROM flat GROUP BY weather_main, weather_description
 """
 
-CURATED_ROWS_CTES = _SCORED_LANDING + """, curated AS (
+CURATED_ROWS_CTES = SCORED_LANDING_CTES + """, curated AS (
 SELECT object_path, last_modified, position, lat, lon, timezone, temp_c, feels_like_c, humidity, wind_speed, clouds,
        weather_main, weather_description, obs_time_utc, airport_code, new_severity_score AS severity_score,
        new_delay_minutes AS delay_minutes, new_is_delayed AS is_delayed, new_delay_bucket AS delay_bucket
@@ -482,7 +482,7 @@ def quarantine_and_curate(spark: SparkSession, landed: DataFrame, stations: Data
     characters of each unreadable body; the curated table gets the real
     rows of every readable object.  Both are written, then read back.
     """
-    quarantine_unparseable(landed).write.mode("overwrite").parquet(quarantine_path)
-    readable = parsed_payloads(landed).where(F.col("readable"))
+    landing.quarantine_unparseable(landed).write.mode("overwrite").parquet(quarantine_path)
+    readable = landing.parsed_payloads(landed).where(F.col("readable"))
     conform(curate_payloads(readable, stations, lineage=False)).write.mode("overwrite").parquet(curated_path)
     return spark.read.parquet(quarantine_path), spark.read.schema(schemas.CURATED).parquet(curated_path)
