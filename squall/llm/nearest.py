@@ -84,6 +84,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int
     length = F.size("vector").alias("length")
     held = vectors.select("id", "vector", length, of("shard", shards).alias("shard"), each(blocks).alias("block"))
     asked = queries.select("id", "vector", length, of("block", blocks).alias("block"), of("shard", shards).alias("home"))
+    asked = scratch.save(asked, "queries")
     result = "query bigint, id bigint, score double"
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -99,8 +100,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int
     grouped = held.groupBy(*cell)
     at_home = asked.withColumn("shard", F.col("home")).withColumn("floor", F.lit(float("-inf")))
     first = scratch.save(grouped.cogroup(at_home.groupBy(*cell)).applyInPandas(search, result), "first")
-    kth = first.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
-    away = (asked.join(kth, asked["id"] == kth["query"], "left")
+    kth = first.groupBy(F.col("query").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
+    away = (asked.join(kth, "id", "left")
             .select(*asked.columns, F.coalesce("kth", F.lit(float("-inf"))).alias("floor"), each(shards).alias("shard"))
             .where("shard <> home"))
     found = first
