@@ -121,7 +121,39 @@ def content_threshold(ratios: np.ndarray) -> float:
     """The border between the two clusters of ratios: halfway between their means, found by iteration."""
     border = ratios.mean()
     for _ in range(20):
-        border = content_threshold(ratios)
+        high = ratios >= border
+        if high.all():
+            break
+        moved = (ratios[high].mean() + ratios[~high].mean()) / 2
+        if moved == border:
+            break
+        border = moved
+    return float(border)
+
+
+def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
+    reach = int(3 * sigma)
+    weights = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2 * sigma**2))
+    total = np.convolve(np.ones(len(ratios)), weights, "full")[reach:reach + len(ratios)]
+    return np.convolve(ratios, weights, "full")[reach:reach + len(ratios)] / total
+
+
+def main_text(html: str | None) -> str:
+    """The page's main text, its blocks parted by an empty line; empty if there is none.
+
+    If the page marks an article, only that is searched.  A region (a section or division with its lines) is
+    content if its smoothed ratios reach the threshold on average.  Others are dropped only if links make up most
+    of their text or, on a page without an article, if they lie before or behind all content.
+    """
+    parser = _Lines()
+    parser.feed(html or "")
+    parser.close()
+    lines = parser.lines
+    if not lines:
+        return ""
+    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))
+    border = content_threshold(ratios)
+    articles = any(article for *_, article in lines)
     count, total, length, linked = Counter(), Counter(), Counter(), Counter()
     for ratio, (text, _, link, region, _) in zip(ratios, lines):
         count[region] += 1
