@@ -107,12 +107,18 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 4, alpha
 def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
                        per_language: int = 300) -> LanguageModel:
     """Train on a random sample of at most ``per_language`` texts of each language; rows without one are left out.
+    There must be few enough languages to broadcast a number for each.
 
     The sample is drawn by key before any text is read, and reaches the driver as n-gram counts, of which a text
     has at most one per bucket, however long it is.
     """
-    order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
-    sample = (labelled.where(F.col(language).isNotNull() & F.col(key).isNotNull()).select(key, language)
+    named = labelled.where(F.col(language).isNotNull() & F.col(key).isNotNull()).select(
+        key, language, F.xxhash64(key).alias("_draw"))
+    # Few more than needed get as far as the window, so a frequent language does not fill one task.
+    share = F.pmod("_draw", F.lit(1 << 32)) / (1 << 32) * F.col("_n") < 3 * per_language + 100
+    sizes = named.groupBy(language).agg(F.count("*").alias("_n"))
+    order = Window.partitionBy(language).orderBy("_draw", key)
+    sample = (named.join(F.broadcast(sizes), language).where(share)
               .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_language)
               .select(F.col(key).alias("_key")).distinct())
     texts = labelled.join(F.broadcast(sample), F.col(key) == F.col("_key")).where(F.col(language).isNotNull() & F.col(text).isNotNull())
