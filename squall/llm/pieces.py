@@ -114,7 +114,7 @@ class Lexicon:
         """Whether merging leaves ``left`` and ``right`` apart, as it does with what is no piece."""
         known = self.apart.get((left, right))
         if known is None:
-            if len(self.apart) > 500_000:
+            if len(self.apart) > 300_000:
                 self.apart.clear()
             known = self.apart[left, right] = self._apart(left, right)
         return known
@@ -140,7 +140,7 @@ class Encoder(dict):
     #: Superscript digits are no letters here.
     LETTER, OTHER = r"[^\W\d_¹²³]", rf"(?:[^\w{SPACE}\n]|[\d_¹²³])"
 
-    def __init__(self, model: PieceModel, remembered: int = 400_000):
+    def __init__(self, model: PieceModel, remembered: int = 250_000):
         super().__init__()
         self.model, self.lexicon, self.remembered, self.before = model, Lexicon(model), remembered, {}
         mixed = re.compile(f"{self.LETTER}{self.OTHER}|{self.OTHER}{self.LETTER}|[^{SPACE}]{SPACE}|\n")
@@ -167,11 +167,13 @@ class Encoder(dict):
 
         At most one such path leads to any position, so one that leads no further need not be seen again.
         """
-        ids, shorter, longest, fits, size = self.model.ids, self.lexicon.shorter, self.lexicon.longest, self.lexicon.fits, len(text)
+        ids, shorter, longest, lexicon, size = self.model.ids, self.lexicon.shorter, self.lexicon.longest, self.lexicon, len(text)
+        apart = lexicon.apart
         path, at, useless = [""], 0, set()
         arc = longest(text, 0)
         while at < size:
-            while arc and (at + len(arc) in useless or not fits(path[-1], arc)):
+            last = path[-1]
+            while arc and (at + len(arc) in useless or not (apart.get((last, arc)) or lexicon.fits(last, arc))):
                 arc = shorter.get(arc)
             if arc:
                 path.append(arc)
@@ -179,16 +181,16 @@ class Encoder(dict):
                 arc = longest(text, at)
             else:
                 useless.add(at)
-                last = path.pop()
+                path.pop()
                 at -= len(last)
                 arc = shorter.get(last)
-        found = []
-        for arc in path[1:]:
-            if arc in ids:
-                found.append(ids[arc])
-            else:
-                found += [self.model.byte_ids[b] for b in arc.encode("utf-8", "replace")]
-        return found
+        try:
+            return [ids[arc] for arc in path[1:]]
+        except KeyError:  # characters that are no piece
+            found = []
+            for arc in path[1:]:
+                found += [ids[arc]] if arc in ids else [self.model.byte_ids[b] for b in arc.encode("utf-8", "replace")]
+            return found
 
 
 def decoder(model: PieceModel):
@@ -204,15 +206,26 @@ def decoder(model: PieceModel):
     return decode
 
 
-def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text", kept: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``kept`` columns and ``pieces``, the ids of each whole text; null for null, empty for empty."""
+def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text", kept: tuple[str, ...] = ("doc_id",),
+                 checked: bool = False) -> DataFrame:
+    """The ``kept`` columns and ``pieces``, the ids of each whole text; null for null, empty for empty.
+
+    With ``checked``, each text is decoded again in the same pass, and ``decodes_back`` tells whether that gave
+    the text (with spaces for space marks).
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
-        encoder = shared.value.encoder
-        return lambda value: (None if value is None else encoder.encode(value),)
+        encode, decode = shared.value.encoder.encode, decoder(shared.value)
+
+        def both(value):
+            ids = None if value is None else encode(value)
+            if not checked:
+                return (ids,)
+            return ids, value is None or decode(ids.tolist()) == value.replace(SPACE, " ")
+        return both
 
-    return map_texts(docs, text, list(kept), "pieces array<int>", prepare)
+    return map_texts(docs, text, list(kept), "pieces array<int>" + ", decodes_back boolean" * checked, prepare)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel, kept: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -235,8 +248,5 @@ def document_pieces(spark: SparkSession, root: str, model_path: str | None = Non
     ``model_path`` is a model file; by default one of the folder that TOKENIZER_DIR names.
     """
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(read_table(spark, root, "documents"), model, kept=("doc_id", "text"))
-    decoded = decode_pieces(encoded, model, kept=("doc_id", "text", "pieces"))
-    marked = F.replace("text", F.lit(SPACE), F.lit(" "))
-    return decoded.select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"),
-                          marked.eqNullSafe(F.col("decoded")).alias("decodes_back"))
+    encoded = encode_texts(read_table(spark, root, "documents"), model, checked=True)
+    return encoded.select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), "decodes_back")

@@ -27,11 +27,10 @@ def map_texts(rows: DataFrame, text: str, kept: list[str], result: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = prepare()
-        for batch in batches:
+        for batch in (large.slice(at, 1000) for large in batches for at in range(0, large.num_rows, 1000)):
             made = [apply(value.values if isinstance(value, pa.ListScalar) else value.as_py())
                     for value in batch.column(len(kept))]
-            columns = zip(*made) if made else [()] * len(fields)
-            arrays = [pa.array(values, kind) for values, kind in zip(columns, types)]
+            arrays = [pa.array(values, kind) for values, kind in zip(zip(*made), types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=schema.names)
 
     return source.mapInArrow(run, schema)
