@@ -19,6 +19,7 @@ from squall.plans import landing, publish, reports, responses
 from squall.plans.workspace import utc_run_stamp
 from squall.session import build_session
 from squall.sources import tables
+from squall.sources.files import read_landing_folder
 
 
 def _job(name: str):
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     for cmd in ("publish", "serve"):
         p = sub.add_parser(cmd)
         p.add_argument("--root", required=True)
+        p.add_argument("--landing-folder", help="raw JSON files to read in place of the landed_objects table")
         p.add_argument("--snapshots", required=True)
         p.add_argument("--run-ts", default=None)
         p.add_argument("--target", type=int, default=publish.DEFAULT_TARGET)
@@ -52,7 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         _job(args.name)(spark, args.root).write.mode("overwrite").parquet(args.out)
         return 0
-    landed, stations = tables.landed_objects(spark, args.root), tables.stations(spark, args.root)
+    landed = (read_landing_folder(spark, args.landing_folder) if args.landing_folder
+              else tables.landed_objects(spark, args.root))
+    stations = tables.stations(spark, args.root)
     run_ts = args.run_ts or utc_run_stamp()
     if args.command == "publish":
         _, counts = publish.curate_and_publish(spark, landed, stations, args.snapshots, run_ts,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from squall.functions.utc import utc_wall_clock
+
 RAW_PREFIX = "raw/onecall/"
-STAMP_FORMAT = "yyyyMMdd_HHmmss"
 # A fetch stamp ends a file name just before its suffix: CODE_yyyyMMdd_HHmmss.json
 _FETCH_STAMP = r"([0-9]{8}_[0-9]{6})\.[^/.]+$"
 _CODE_AND_STAMP = r"^([A-Za-z]+)_([0-9]{8}_[0-9]{6})\.[jJ][sS][oO][nN]$"
@@ -21,8 +22,7 @@ def accepted_object(path="object_path", size="size_bytes") -> Column:
 
 def run_stamp(ts) -> Column:
     """Format an instant as the UTC stamp yyyyMMdd_HHmmss, whatever the session time zone."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(t, F.current_timezone()), STAMP_FORMAT)
+    return F.translate(utc_wall_clock(ts).cast("string"), " -:", "_")
 
 
 def parse_stamp(stamp: Column) -> Column:

@@ -301,8 +301,9 @@ def islands(hours: DataFrame, keys: list[str], time_col: str, step_seconds: int
     constant along a run.  Returns keys, run ``start`` and ``length``.
     ``hours`` must hold each instant at most once per key.
     """
-    order = Window.partitionBy(*keys).orderBy(time_col)
     micros = F.unix_micros(F.col(time_col))
+    phase = F.pmod(micros, F.lit(step_seconds * 1_000_000))  # instants of different phases never follow each other
+    order = Window.partitionBy(*keys, phase).orderBy(time_col)
     tagged = hours.withColumn("_island", micros - F.lit(step_seconds * 1_000_000) * F.row_number().over(order))
     return (tagged.groupBy(*keys, "_island")
             .agg(F.min(time_col).alias("start"), F.count(F.lit(1)).alias("length"))
@@ -337,9 +338,11 @@ def latest_run_stamp(df: DataFrame):
     return df.agg(F.max("run_ts")).first()[0]
 
 
-def select_run(df: DataFrame, run_ts: str | None = None) -> DataFrame:
-    """Rows of one run: the given stamp, or the latest one."""
+def select_run(df: DataFrame, run_ts: str | None = None, required: bool = False) -> DataFrame:
+    """Rows of one run: the given stamp, or the latest one; no such run is an error if ``required``."""
     stamp = run_ts if run_ts is not None else latest_run_stamp(df)
+    if required and (stamp is None or df.where(F.col("run_ts") == F.lit(stamp)).isEmpty()):
+        raise ValueError("there is no run to select" if stamp is None else f"there is no run {stamp}")
     return df.where(F.col("run_ts") == F.lit(stamp))
 
 

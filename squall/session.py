@@ -35,6 +35,12 @@ def build_session(master: str = "local[*]", app_name: str = "squall",
     return spark
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any Hadoop filesystem."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared work folder (``spark.checkpoint.dir``).
 

@@ -10,20 +10,19 @@ again, or the same rows in other batches and orders, gives the same table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators.latest import keep_winners
+from squall.session import path_exists
 
 
 def read_keyed(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The stored table at ``root``, or None when nothing has been written yet."""
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(root)
-    except AnalysisException:
+    if not path_exists(spark, root):
         return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(root)
 
 
 def merge_keyed(incoming: DataFrame, root: str, keys: list[str], order: Column,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import schemas
 from squall.operators.curate import conform
+from squall.session import path_exists
 
 
 def run_path(root: str, run_ts: str) -> str:
@@ -41,10 +41,9 @@ def write_snapshot(df: DataFrame, root: str, run_ts: str) -> str:
 
 def published_runs(spark: SparkSession, root: str) -> DataFrame | None:
     """The completed runs recorded under ``root``, or None when there is no manifest."""
-    try:
-        return spark.read.schema("run_ts string, published_at timestamp").parquet(manifest_path(root))
-    except AnalysisException:
+    if not path_exists(spark, manifest_path(root)):
         return None
+    return spark.read.schema("run_ts string, published_at timestamp").parquet(manifest_path(root))
 
 
 def latest_complete_run(spark: SparkSession, root: str) -> str | None:
@@ -56,21 +55,22 @@ def latest_complete_run(spark: SparkSession, root: str) -> str | None:
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """All published runs under ``root``, with ``run_ts`` typed as a string."""
-    try:
-        return spark.read.schema(schemas.SNAPSHOT).parquet(root).select(*schemas.SNAPSHOT_COLUMNS)
-    except AnalysisException:
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schemas.SNAPSHOT)
+    return spark.read.schema(schemas.SNAPSHOT).parquet(root).select(*schemas.SNAPSHOT_COLUMNS)
 
 
 def read_snapshot(spark: SparkSession, root: str, run_ts: str | None = None) -> DataFrame:
-    """One run: ``run_ts`` when given, else the latest completed run (empty when there is none)."""
+    """One run: ``run_ts`` when given, else the latest completed run (empty when there is none).
+
+    A run that is asked for by name and missing is an error, not an empty run.
+    """
     if run_ts is None:
         run_ts = latest_complete_run(spark, root)
     if run_ts is None:
         return spark.createDataFrame([], schemas.SNAPSHOT)
     # Only the run's own folder is listed and read, however many runs exist.
-    try:
-        rows = spark.read.schema(schemas.CURATED).parquet(run_path(root, run_ts))
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.SNAPSHOT)
+    if not path_exists(spark, run_path(root, run_ts)):
+        raise ValueError(f"there is no run {run_ts} under {root}")
+    rows = spark.read.schema(schemas.CURATED).parquet(run_path(root, run_ts))
     return rows.select(F.lit(run_ts).alias("run_ts"), *schemas.CURATED_COLUMNS)
