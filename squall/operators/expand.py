@@ -93,13 +93,13 @@ def jitter_copy(df: DataFrame, seed: int, key_cols=ROW_KEY, rules: JitterRules =
 def replicate(df: DataFrame, copies: Column, max_copies: int, total_copies: int) -> DataFrame:
     """Emit each row ``copies`` times with ``rep_id`` = 1..copies (0 copies: no row).
 
-    Copies come from a generator, not a cross join.  When one row needs many
-    copies (few real rows, a large target) they are first cut into chunks
-    that are spread round-robin over enough partitions, so no single task
-    produces them all.
+    Copies come from a generator, not a cross join.  Once rows have several
+    copies, they are first cut into chunks that are spread round-robin over
+    enough partitions for the total, so tasks produce even and bounded
+    shares; the rows moved are fewer than the copies made of them.
     """
     with_n = df.withColumn("_copies", copies).where(F.col("_copies") > 0)
-    if max_copies <= COPIES_PER_TASK_ROW:
+    if max_copies <= 1:
         out = with_n.withColumn("rep_id", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         return out.drop("_copies")
     size = COPIES_PER_TASK_ROW

@@ -36,16 +36,10 @@ PAYLOAD = T.StructType([
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
-# The same hourly fields read as JSON text, for data-quality checks that
-# must see a value exactly as it was written.
-HOURLY_ELEMENT_TEXT = T.StructType([
-    T.StructField("dt", T.StringType()),
-    T.StructField("humidity", T.StringType()),
-    T.StructField("wind_speed", T.StringType()),
-    T.StructField("clouds", T.StringType()),
-])
+# The hourly elements as JSON text, for data-quality checks that must see a
+# value as it was written.
 PAYLOAD_TEXT = T.StructType([
-    T.StructField("hourly", T.ArrayType(HOURLY_ELEMENT_TEXT)),
+    T.StructField("hourly", T.ArrayType(T.StringType())),
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
