@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squall.functions.naming import code_and_stamp
 from squall.rules import UNMATCHED_AIRPORT
+from squall.sources.landing import accepted_objects
 
 YEAR_2024 = (dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
 
@@ -49,3 +51,26 @@ def station_coverage_gaps(curated: DataFrame, stations: DataFrame,
         F.col("missing_hours").cast("bigint").alias("missing_hours"),
         F.col("longest_gap_hours").cast("bigint").alias("longest_gap_hours"),
         gap_start.alias("gap_start"))
+
+
+def fetch_cadence_gaps(landed: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station, its fetches, the longest stretch between two of them and the silence since the last.
+
+    Fetches are read from object names only; copies of an object are one fetch.  A station without
+    fetches has a count of 0 and nulls.
+    """
+    code, at = code_and_stamp()
+    known = stations.select("airport_code").distinct()
+    fetches = (accepted_objects(landed).select(code.alias("airport_code"), at.alias("at"))
+               .where(F.col("at").isNotNull()).join(F.broadcast(known), "airport_code", "left_semi").distinct())
+    before = F.lag("at").over(Window.partitionBy("airport_code").orderBy("at"))
+    gap = F.unix_seconds("at") - F.unix_seconds("before")
+    gaps = fetches.withColumn("before", before).withColumn("gap", gap)
+    longest_first = F.when(F.col("gap").isNotNull(), F.struct(-F.col("gap"), F.col("before")))
+    per_station = gaps.groupBy("airport_code").agg(
+        F.count(F.lit(1)).alias("fetches"), F.max("at").alias("last_fetch"), F.max("gap").alias("longest_gap_seconds"),
+        F.min_by("before", longest_first).alias("gap_start"))
+    latest = F.max("last_fetch").over(Window.partitionBy())  # over one row per station
+    return known.join(per_station, "airport_code", "left").select(
+        "airport_code", F.coalesce("fetches", F.lit(0)).alias("fetches"), "last_fetch", "longest_gap_seconds", "gap_start",
+        (F.unix_seconds(latest) - F.unix_seconds("last_fetch")).alias("silent_seconds"))

@@ -12,6 +12,7 @@ from squall.operators.flatten import explode_hourly, flatten_hourly
 from squall.operators.latest import forecast_revisions as revisions
 from squall.operators.latest import latest_reading_per_station_hour as latest_readings
 from squall.operators import reports
+from squall.operators.coverage import fetch_cadence_gaps as cadence_gaps
 from squall.operators.coverage import station_coverage_gaps as coverage_gaps
 from squall.operators.score import score_delays
 from squall.operators.stations import assign_airport as match_stations
@@ -464,6 +465,11 @@ def station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return coverage_gaps(_curated(spark, root), tables.stations(spark, root))
 
 
+def fetch_cadence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, the longest stretch without a fetch and the silence since the last, to find stopped polling."""
+    return cadence_gaps(tables.landed_objects(spark, root), tables.stations(spark, root))
+
+
 def approx_distinct_station_hours(spark: SparkSession, root: str) -> DataFrame:
     """Per airport, an estimate of the distinct observed hours across all payloads."""
     return reports.approx_distinct_hours(_curated(spark, root))
