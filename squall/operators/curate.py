@@ -13,7 +13,7 @@ from squall.rules import DEFAULT_RULES, DELAY_SOURCE, REAL_SOURCE, ScoringRules
 from squall.sources.landing import payload_documents
 
 # Columns that identify where a curated row came from; kept until conform().
-LINEAGE = ("object_path", "last_modified", "position")
+LINEAGE = ("object_path", "size_bytes", "last_modified", "position")
 
 
 def tag_provenance(df: DataFrame, data_source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from squall.functions.payload import epoch_to_timestamp, primary_condition
 
 
-def explode_hourly(payloads: DataFrame, keep=("object_path", "last_modified")) -> DataFrame:
+def explode_hourly(payloads: DataFrame, keep=("object_path", "size_bytes", "last_modified")) -> DataFrame:
     """One row per element of ``doc.hourly``, with its 0-based ``position``.
 
     A NULL or empty ``hourly`` emits no rows (the non-outer generator).  The

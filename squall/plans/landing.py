@@ -16,7 +16,7 @@ from squall.operators.coverage import fetch_cadence_gaps as cadence_gaps
 from squall.operators.coverage import station_coverage_gaps as coverage_gaps
 from squall.operators.score import score_delays
 from squall.operators.stations import assign_airport as match_stations
-from squall.plans.workspace import job_folder
+from squall.plans.workspace import Staged, job_folder
 from squall.plans.xxhash_sql import scoring_ctes
 from squall.rules import DEFAULT_RULES
 from squall.sources import landing, tables
@@ -486,9 +486,12 @@ def quarantine_and_curate(spark: SparkSession, landed: DataFrame, stations: Data
 
     The quarantine table keeps path, size, last write and the first 200
     characters of each unreadable body; the curated table gets the real
-    rows of every readable object.  Both are written, then read back.
+    rows of every readable object.  Bodies are parsed once for both.
     """
-    landing.quarantine_unparseable(landed).write.mode("overwrite").parquet(quarantine_path)
-    readable = landing.parsed_payloads(landed).where(F.col("readable"))
-    conform(curate_payloads(readable, stations, lineage=False)).write.mode("overwrite").parquet(curated_path)
+    start = F.when(~F.col("readable"), F.substring("body", 1, landing.PREFIX_CHARS))
+    parsed = Staged(landing.parsed_payloads(landed).withColumn("prefix", start).drop("body"), "parsed_payloads")
+    unreadable = parsed.rows.where(~F.col("readable")).select("object_path", "size_bytes", "last_modified", "prefix")
+    unreadable.write.mode("overwrite").parquet(quarantine_path)
+    conform(curate_payloads(parsed.rows, stations, lineage=False)).write.mode("overwrite").parquet(curated_path)
+    parsed.drop()
     return spark.read.parquet(quarantine_path), spark.read.schema(schemas.CURATED).parquet(curated_path)

@@ -63,6 +63,28 @@ API_RESPONSE = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# One flight as flown; times are NULL where nothing was measured.
+FLIGHT_MOVEMENT = T.StructType([
+    T.StructField("flight_id", T.LongType()),
+    T.StructField("aircraft_id", T.LongType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("destination", T.StringType()),
+    T.StructField("scheduled_departure", T.TimestampType()),
+    T.StructField("actual_departure", T.TimestampType()),
+    T.StructField("scheduled_arrival", T.TimestampType()),
+    T.StructField("actual_arrival", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+])
+
+# What a store's listing tells about the object that a response was landed as.
+RESPONSE_OBJECT = T.StructType([
+    T.StructField("object_path", T.StringType()),
+    T.StructField("response_id", T.LongType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("content_md5", T.StringType()),
+    T.StructField("last_modified", T.TimestampType()),
+])
+
 STATIONS = T.StructType([
     T.StructField("airport_code", T.StringType()),
     T.StructField("airport_name", T.StringType()),

@@ -35,10 +35,16 @@ def build_session(master: str = "local[*]", app_name: str = "squall",
     return spark
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop filesystem that holds ``path``, and the path as it takes it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on any Hadoop filesystem."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+    files, where = file_system(spark, path)
+    return files.exists(where)
 
 
 def shared_dir(spark: SparkSession) -> str:

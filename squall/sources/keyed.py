@@ -2,8 +2,8 @@
 
 A merge unions the incoming rows with the stored rows of the partitions
 they touch, keeps one winner per key (``max_by`` over an ordering struct,
-with partial aggregation), and rewrites only those partitions with dynamic
-partition overwrite.  The rule is deterministic, so merging the same rows
+with partial aggregation), and replaces only those partitions, all in one
+step (see ``versions``).  The rule is deterministic, so merging the same rows
 again, or the same rows in other batches and orders, gives the same table.
 """
 
@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators.latest import keep_winners
-from squall.session import path_exists
+from squall.sources import versions
 
 
 def read_keyed(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The stored table at ``root``, or None when nothing has been written yet."""
-    if not path_exists(spark, root):
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(root)
+    folders = list(versions.partitions(spark, root).values())
+    return versions.read(spark, root, folders, schema) if folders else None
 
 
 def merge_keyed(incoming: DataFrame, root: str, keys: list[str], order: Column,
@@ -56,8 +54,8 @@ def merge_keyed(incoming: DataFrame, root: str, keys: list[str], order: Column,
         rows = stored.unionByName(incoming)
     ordered = rows.withColumn("_order", order)
     merged = keep_winners(ordered, keys, F.col("_order"), [c for c in columns] + ["_order"]).drop("_order")
-    (merged.select(*columns).hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(root))
+    version = versions.new_version(root)
+    merged.select(*columns).hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(version)
+    versions.publish(spark, root, version)
     incoming.unpersist()
     return len(touched)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from squall import schemas
 from squall.functions.naming import accepted_object
 
+# Characters of an unreadable body that are kept for a look at it.
+PREFIX_CHARS = 200
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
 
 
@@ -131,7 +133,7 @@ def payload_documents(landed: DataFrame) -> DataFrame:
     return parsed_payloads(landed)
 
 
-def quarantine_unparseable(landed: DataFrame, prefix_chars: int = 200) -> DataFrame:
+def quarantine_unparseable(landed: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Accepted objects from which no JSON object can be read, with the start of the body."""
     return (parsed_payloads(landed).where(~F.col("readable"))
             .select("object_path", "size_bytes", "last_modified",

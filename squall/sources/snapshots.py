@@ -1,4 +1,4 @@
-"""Versioned snapshot runs of the curated table, one partition directory per run."""
+"""Versioned snapshot runs of the curated table, each published whole."""
 
 from __future__ import annotations
 
@@ -8,60 +8,53 @@ from pyspark.sql import functions as F
 from squall import schemas
 from squall.operators.curate import conform
 from squall.session import path_exists
+from squall.sources import versions
 
+LINEAGE_FOLDER = "lineage"
 
-def run_path(root: str, run_ts: str) -> str:
-    return f"{root.rstrip('/')}/run_ts={run_ts}"
 
+def write_snapshot(df: DataFrame, root: str, run_ts: str, lineage: DataFrame | None = None) -> None:
+    """Publish the curated rows as run ``run_ts``, with the record of where they came from when given.
 
-MANIFEST = "_published"
-
-
-def manifest_path(root: str) -> str:
-    """The table of completed runs; its leading '_' keeps it out of partition discovery."""
-    return f"{root.rstrip('/')}/{MANIFEST}"
-
-
-def write_snapshot(df: DataFrame, root: str, run_ts: str) -> str:
-    """Write the curated rows as run ``run_ts``; earlier runs are left untouched.
-
-    The run goes to its own partition directory, so rewriting the same stamp
-    replaces only that run.  Only after the data write has committed is the
-    run recorded in the manifest of completed runs, so a reader asking for
-    the latest run never picks one that is still being written or failed.
+    Earlier runs are left untouched.  Writing a stamp again replaces that run and its lineage in one
+    step, after all new rows are written; a job that fails before leaves the old run in place.
     """
-    path = run_path(root, run_ts)
-    conform(df).write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    (spark.createDataFrame([(run_ts,)], "run_ts string")
-     .withColumn("published_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(manifest_path(root)))
-    return path
+    version = versions.new_version(root)
+    conform(df).write.parquet(f"{version}/run_ts={run_ts}")
+    if lineage is not None:
+        lineage.write.parquet(f"{version}/{LINEAGE_FOLDER}/run_ts={run_ts}")
+    versions.publish(df.sparkSession, root, version)
 
 
-def published_runs(spark: SparkSession, root: str) -> DataFrame | None:
-    """The completed runs recorded under ``root``, or None when there is no manifest."""
-    if not path_exists(spark, manifest_path(root)):
-        return None
-    return spark.read.schema("run_ts string, published_at timestamp").parquet(manifest_path(root))
+def write_snapshots(df: DataFrame, root: str) -> None:
+    """Publish rows of many runs, replacing each of these runs as a whole and all in one step."""
+    version = versions.new_version(root)
+    df.select(*schemas.SNAPSHOT_COLUMNS).hint("rebalance", "run_ts").write.partitionBy("run_ts").parquet(version)
+    versions.publish(df.sparkSession, root, version)
 
 
 def latest_complete_run(spark: SparkSession, root: str) -> str | None:
-    """The largest completed run stamp; without a manifest, the largest stamp present."""
-    manifest = published_runs(spark, root)
-    source = manifest if manifest is not None else read_snapshots(spark, root)
-    return source.agg(F.max("run_ts")).first()[0]
+    """The largest published run stamp."""
+    return max(versions.partitions(spark, root), default=None)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """All published runs under ``root``, with ``run_ts`` typed as a string."""
-    if not path_exists(spark, root):
+    folders = list(versions.partitions(spark, root).values())
+    if not folders:
         return spark.createDataFrame([], schemas.SNAPSHOT)
-    return spark.read.schema(schemas.SNAPSHOT).parquet(root).select(*schemas.SNAPSHOT_COLUMNS)
+    return versions.read(spark, root, folders, schemas.SNAPSHOT).select(*schemas.SNAPSHOT_COLUMNS)
+
+
+def _run_folder(spark: SparkSession, root: str, run_ts: str) -> str:
+    folder = versions.partitions(spark, root).get(run_ts)
+    if folder is None:
+        raise ValueError(f"there is no run {run_ts} under {root}")
+    return folder
 
 
 def read_snapshot(spark: SparkSession, root: str, run_ts: str | None = None) -> DataFrame:
-    """One run: ``run_ts`` when given, else the latest completed run (empty when there is none).
+    """One run: ``run_ts`` when given, else the latest published run (empty when there is none).
 
     A run that is asked for by name and missing is an error, not an empty run.
     """
@@ -70,7 +63,14 @@ def read_snapshot(spark: SparkSession, root: str, run_ts: str | None = None) ->
     if run_ts is None:
         return spark.createDataFrame([], schemas.SNAPSHOT)
     # Only the run's own folder is listed and read, however many runs exist.
-    if not path_exists(spark, run_path(root, run_ts)):
-        raise ValueError(f"there is no run {run_ts} under {root}")
-    rows = spark.read.schema(schemas.CURATED).parquet(run_path(root, run_ts))
+    rows = spark.read.schema(schemas.CURATED).parquet(_run_folder(spark, root, run_ts))
     return rows.select(F.lit(run_ts).alias("run_ts"), *schemas.CURATED_COLUMNS)
+
+
+def read_lineage(spark: SparkSession, root: str, run_ts: str) -> DataFrame:
+    """The landing objects that fed a run's real rows; an error for a run published without that record."""
+    version, name = _run_folder(spark, root, run_ts).rsplit("/", 1)
+    path = f"{version}/{LINEAGE_FOLDER}/{name}"
+    if not path_exists(spark, path):
+        raise ValueError(f"run {run_ts} under {root} was published without lineage")
+    return spark.read.parquet(path).select(F.lit(run_ts).alias("run_ts"), "*")

@@ -11,6 +11,8 @@ _DECLARED = {
     "api_responses": schemas.API_RESPONSE,
     "landed_objects": schemas.LANDED_OBJECT,
     "curated_runs": schemas.SNAPSHOT,
+    "flight_movements": schemas.FLIGHT_MOVEMENT,
+    "response_objects": schemas.RESPONSE_OBJECT,
 }
 
 
@@ -45,3 +47,11 @@ def api_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def curated_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "curated_runs")
+
+
+def flight_movements(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "flight_movements")
+
+
+def response_objects(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "response_objects")
