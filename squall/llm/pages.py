@@ -31,19 +31,38 @@ DROPPED = frozenset("""head script style noscript template iframe object svg can
 #: A new one ends an open one of its kind.
 SELF_ENDING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 DROPPED_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert alertdialog".split())
-#: Words in a class or id that tell what an element is for.
+#: Words that make a class or id the name of a side part.
 DROPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising adsense banner sponsor sponsored promo
     sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead cookie cookies consent gdpr notice popup
     modal overlay newsletter subscribe subscription signup login share sharing social related recommended comment
     comments commentlist respond disqus pagination pager widget""".split())
+#: Words that may stand beside them in such a name; with any other, as in has-sidebar, it names something else.
+PLAIN_NAMES = frozenset("""area bar block bottom box button buttons container group holder inner items link links list
+    outer panel posts section site slot top unit wrap wrapper""".split())
+#: Ids here are made from the text, and classes may tell the parts of program code.
+UNNAMED = frozenset("h1 h2 h3 h4 h5 h6 pre code".split())
+NAMED, MARKED = 1, 2
+
+
+def names_side_part(names: str) -> bool:
+    """Whether one of the names, as a whole, is that of a side part."""
+    for name in names.lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if not words.isdisjoint(DROPPED_NAMES) and words <= DROPPED_NAMES | PLAIN_NAMES:
+            return True
+    return False
 
 
 class _Lines(HTMLParser):
-    """The lines of a page outside dropped elements: [text, tags, text in links, region, whether in an article]."""
+    """The lines of a page outside dropped elements: (text, tags, text in links, region, whether in an article, side).
+
+    An article inside an element that is a side part by its name only is read all the same.  Its lines have the
+    article's number as ``side``; that of others is 0.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines, self.open, self.regions = [], [], 0
+        self.lines, self.open, self.regions, self.articles = [], [], 0, 0
         self._begin()
 
     def _begin(self):
@@ -52,19 +71,18 @@ class _Lines(HTMLParser):
     def _end_line(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            region, article = next(((r, a) for _, _, r, a in reversed(self.open) if r), (0, False))
-            self.lines.append((text, self.tags, self.linked, region, article))
+            place = next((place for _, _, *place in reversed(self.open) if place[0]), (0, False, 0))
+            self.lines.append((text, self.tags, self.linked, *place))
             self._begin()
 
     def _drops(self, tag, attributes):
         if tag in DROPPED or "hidden" in attributes or attributes.get("role") in DROPPED_ROLES:
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
+            return MARKED
+        if tag in ("html", "body", "article", "main") or tag in UNNAMED or self.open and self.open[-1][0] in UNNAMED:
+            return 0
         if tag == "header":
-            return not any(article for *_, article in self.open)
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
-        return not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+            return 0 if any(article for *_, article, _ in self.open) else MARKED
+        return NAMED * names_side_part(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
 
     def _close(self, index):
         if any(tag in BLOCKS for tag, *_ in self.open[index:]):
@@ -88,11 +106,19 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        dropped = bool(self.open) and self.open[-1][1] or self._drops(tag, dict(attrs))
-        article = tag in ("article", "main") or bool(self.open) and self.open[-1][3]
+        _, dropped, _, article, side = self.open[-1] if self.open else ("", 0, 0, False, 0)
         if tag in REGIONS:
             self.regions += 1
-        self.open.append((tag, dropped, self.regions if tag in REGIONS else 0, article))
+        if dropped < MARKED:
+            own = self._drops(tag, dict(attrs))
+            if tag in ("article", "main") and not own:
+                article = True
+                if dropped:
+                    dropped, side = 0, self.regions if tag == "article" else 0
+                elif tag == "article" and not side:
+                    self.articles += 1
+            dropped = max(dropped, own)
+        self.open.append((tag, dropped, self.regions if tag in REGIONS else 0, article, side))
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -116,6 +142,16 @@ class _Lines(HTMLParser):
         super().close()
         self._end_line()
 
+    def main_lines(self) -> list[tuple]:
+        """The lines without articles in side parts, such as comments and teasers.
+
+        On a page with no other article, one that is longer than all the rest is what the page is about.
+        """
+        length = Counter()
+        for text, *_, side in self.lines:
+            length[side] += len(text)
+        return [line[:-1] for line in self.lines if not line[-1] or not self.articles and length[line[-1]] > length[0]]
+
 
 def content_threshold(ratios: np.ndarray) -> float:
     """The border between the two clusters of ratios: halfway between their means, found by iteration."""
@@ -148,7 +184,7 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = parser.lines
+    lines = parser.main_lines()
     if not lines:
         return ""
     ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))

@@ -22,6 +22,26 @@ def test_finds_content_without_an_article_element():
     assert main_text(page).split("\n\n") == ["Head", LONG.strip(), "Short.", LONG.strip()]
 
 
+@pytest.mark.parametrize("around", ['class="content has-sidebar"', 'class="elementor-widget"', 'class="widget"', 'id="sidebar"'])
+def test_names_around_an_article_do_not_drop_it(around):
+    for tag in "article", "main":
+        assert main_text(f"<body><p>Site</p><div {around}><{tag}><p>{LONG}</p></{tag}></div></body>") == LONG.strip()
+
+
+def test_names_made_from_text_drop_nothing():
+    page = """<article><h2 id="related-work">Related work</h2><p>a</p><h3 id="social">Social</h3><p>b</p>
+        <h2><span id="Comments">Comments</span></h2><section id="cookie-recipes"><p>c</p></section>
+        <pre><code>x = 1 <span class="token comment"># one</span></code></pre></article>"""
+    assert main_text(page).split("\n\n") == ["Related work", "a", "Social", "b", "Comments", "c", "x = 1 # one"]
+
+
+@pytest.mark.parametrize("name", ["comments", "comments-area", "related_posts", "widget ad-slot-3"])
+def test_side_parts_go_with_the_articles_in_them(name):
+    side = f'<div class="{name}">Side<article><p>{LONG}</p></article></div>'
+    assert main_text(f"<main><article><p>Short.</p>{side}</article>{side}</main>") == "Short."
+    assert main_text(f"<body><div><p>{LONG * 2}</p></div>{side}</body>") == (LONG * 2).strip()
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain", "plain"), ("<p>", ""), ("<p>a<p>b", "a\n\nb"), ("<article></article>", ""), ("a &amp", "a &"),
     ("<script>x", ""), ("</div></p>x", "x"), ("<p hidden>x</p><p>y</p>", "y")])
