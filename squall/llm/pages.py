@@ -4,7 +4,7 @@ The standard library's parser streams a page's tags and texts, which are gathere
 with the number of tags they took.  Long text with few tags is content, short text with many is menus and the
 like.  The ratio of text to tags is smoothed over neighbouring lines with a Gaussian, so that a short paragraph
 between long ones counts as they do, and a threshold between the two clusters of ratios marks the content.
-Whole regions are kept or dropped, never single lines.
+Whole regions are kept or dropped, never single lines.  Where a page marks its article, no ratios are needed.
 """
 
 from __future__ import annotations
@@ -177,9 +177,9 @@ def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks parted by an empty line; empty if there is none.
 
-    If the page marks an article, only that is searched.  A region (a section or division with its lines) is
-    content if its smoothed ratios reach the threshold on average.  Others are dropped only if links make up most
-    of their text or, on a page without an article, if they lie before or behind all content.
+    If the page marks an article, that is the text, with its lists of links.  Otherwise a region (a section or
+    division with its lines) is content if its smoothed ratios reach the threshold on average.  Others are dropped
+    only if links make up most of their text, or if such a region parts them from all content.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -187,9 +187,10 @@ def main_text(html: str | None) -> str:
     lines = parser.main_lines()
     if not lines:
         return ""
+    if any(article for *_, article in lines):
+        return "\n\n".join(text for text, *_, article in lines if article)
     ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))
     border = content_threshold(ratios)
-    articles = any(article for *_, article in lines)
     count, total, length, linked = Counter(), Counter(), Counter(), Counter()
     for ratio, (text, _, link, region, _) in zip(ratios, lines):
         count[region] += 1
@@ -197,11 +198,14 @@ def main_text(html: str | None) -> str:
         length[region] += len(text)
         linked[region] += link
     content = {region for region in count if total[region] >= border * count[region]}
+    kept = [region in content or 2 * linked[region] <= length[region] for *_, region, _ in lines]
     at = [i for i, line in enumerate(lines) if line[3] in content] or [0, len(lines) - 1]
-    return "\n\n".join(
-        text for i, (text, _, _, region, article) in enumerate(lines)
-        if article == articles and (region in content or 2 * linked[region] <= length[region]
-                                    and (articles or at[0] <= i <= at[-1])))
+    first, last = at[0], at[-1]
+    while first > 0 and kept[first - 1]:
+        first -= 1
+    while last < len(lines) - 1 and kept[last + 1]:
+        last += 1
+    return "\n\n".join(lines[i][0] for i in range(first, last + 1) if kept[i])
 
 
 def extract_text(pages: DataFrame, html: str = "html", kept: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -22,6 +22,18 @@ def test_finds_content_without_an_article_element():
     assert main_text(page).split("\n\n") == ["Head", LONG.strip(), "Short.", LONG.strip()]
 
 
+def test_keeps_the_references_of_an_article():
+    links = '<div class="reflist"><ol><li><a href="/1">First source</a><li><a href="/2">Second source</a></ol></div>'
+    page = f"<article><p>{LONG}</p><p>{LONG}</p>{links}<nav>{MENU}</nav></article>"
+    assert main_text(page).split("\n\n") == [LONG.strip(), LONG.strip(), "First source", "Second source"]
+
+
+def test_keeps_what_stands_beside_the_content():
+    page = f"""<body><div>{MENU}</div><div><h1>A title of its own</h1></div><div><p>{LONG}</p><p>{LONG}</p></div>
+        <div><p>The end.</p></div><div>{MENU}</div></body>"""
+    assert main_text(page).split("\n\n") == ["A title of its own", LONG.strip(), LONG.strip(), "The end."]
+
+
 @pytest.mark.parametrize("around", ['class="content has-sidebar"', 'class="elementor-widget"', 'class="widget"', 'id="sidebar"'])
 def test_names_around_an_article_do_not_drop_it(around):
     for tag in "article", "main":
