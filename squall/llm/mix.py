@@ -3,7 +3,7 @@
 Documents are aggregated by membership pattern, the set of sources they belong to.  A min-cost flow then
 routes each pattern's tokens to the sources' quotas; taking a pattern again costs more each time, so
 documents repeat only where a quota needs it.  Last, whole documents are selected at random, by a seeded
-ticket, until each pattern gives what its flow asks for.
+ticket, until each pattern gives what its flow asks for; one too long for the words still wanted is passed over.
 """
 
 from __future__ import annotations
@@ -78,14 +78,17 @@ def route(supply: dict[tuple, int], quotas: dict, most: int = 2) -> dict[tuple,
             arcs[b][a][0] += flow
 
 
-def _last_tickets(rows: DataFrame, wanted: dict[int, int]) -> dict[int, int]:
-    """For each pattern the ticket below which documents hold the wanted number of words, as near as can be.
+def _last_tickets(rows: DataFrame, wanted: dict[int, int]) -> tuple[dict[int, int], dict[int, tuple[int, int, int]]]:
+    """For each pattern the ticket below which documents hold at most the wanted number of words.
+
+    Also, where a document at that border is too long: the ticket behind it, the words still wanted without it,
+    and those too many with it.
 
     The range that holds it is split in 1,024 until it has one document; each turn brings that many sums per
     pattern to the driver, whatever the number of documents.
     """
     spark = rows.sparkSession
-    low, have, width = dict.fromkeys(wanted, 0), dict.fromkeys(wanted, 0), _TICKETS
+    low, have, width, borders = dict.fromkeys(wanted, 0), dict.fromkeys(wanted, 0), _TICKETS, {}
     unsure = set(wanted)
     while unsure and width > 1:
         width //= _SPLIT
@@ -107,11 +110,37 @@ def _last_tickets(rows: DataFrame, wanted: dict[int, int]) -> dict[int, int]:
                     low[p] = start
                     unsure.add(p)
                     break
-                else:  # one document is on the border: in, if that comes nearer
-                    nearer = have[p] + row["size"] - wanted[p] < wanted[p] - have[p]
-                    low[p] = start + width * nearer
+                else:  # one document is on the border
+                    low[p] = start
+                    borders[p] = start + width, wanted[p] - have[p], have[p] + row["size"] - wanted[p]
                     break
-    return low
+    return low, borders
+
+
+def _fill_gaps(rows: DataFrame, borders: dict[int, tuple[int, int, int]], counts: dict[int, int]) -> dict[int, list[int]]:
+    """Tickets behind the border whose documents fit, one after the other, into the words still wanted.
+
+    A pattern is left out if its border document comes nearer than they do.  The search takes about 1,024
+    documents of a pattern at first, then ever more, until nothing is wanted or no document is left.  Only those
+    that fit reach the driver, and no more are taken than the border document has words.
+    """
+    at, room = {p: b[0] for p, b in borders.items()}, {p: b[1] for p, b in borders.items()}
+    span = {p: max(1, _TICKETS * _SPLIT // max(_SPLIT, counts[p])) for p in borders}
+    taken: dict[int, list[int]] = {p: [] for p in borders}
+    while unsure := [p for p in borders if room[p] and at[p] < _TICKETS]:
+        ranges = rows.sparkSession.createDataFrame([(p, at[p], at[p] + span[p], room[p]) for p in unsure],
+                                                   "pattern int, low long, high long, room long")
+        found = (rows.join(F.broadcast(ranges), "pattern").where("ticket >= low and ticket < high")
+                 .groupBy("pattern", "ticket", "room").agg(F.sum("size").alias("size"))
+                 .where("size > 0 and size <= room").select("pattern", "ticket", "size").collect())
+        for p, ticket, size in sorted(found):
+            if size <= room[p]:
+                room[p] -= size
+                taken[p].append(ticket)
+        for p in unsure:
+            at[p] += span[p]
+            span[p] = min(32 * span[p], _TICKETS)
+    return {p: tickets for p, tickets in taken.items() if room[p] <= borders[p][2]}
 
 
 def choose_copies(docs: DataFrame, size, sources, targets=source_targets, key: str = "doc_id", most: int = 2,
@@ -129,7 +158,8 @@ def choose_copies(docs: DataFrame, size, sources, targets=source_targets, key: s
     members = F.array_sort(F.array_distinct(sources))
     sized = scratch.save(docs.select(F.col(key), size.cast("long").alias("size"), members.alias("members"),
                                      ticket.alias("ticket")), "sizes")
-    supply = {tuple(r["members"] or ()): r["size"] for r in sized.groupBy("members").agg(F.sum("size").alias("size")).collect()}
+    totals = sized.groupBy("members").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    supply = {tuple(r["members"] or ()): r["size"] for r in totals}
     by_source: dict = defaultdict(int)
     for pattern, total in supply.items():
         for source in pattern:
@@ -141,15 +171,20 @@ def choose_copies(docs: DataFrame, size, sources, targets=source_targets, key: s
     turns = {p: divmod(flow[p], supply[p]) if supply[p] else (0, 0) for p in supply}
     numbers = spark.createDataFrame([(i, list(p)) for p, i in numbered.items()], "pattern int, known array<string>")
     named = sized.join(F.broadcast(numbers), F.coalesce("members", F.array()).eqNullSafe(F.col("known")))
-    border = _last_tickets(named, {numbered[p]: rest for p, (_, rest) in turns.items() if rest})
-    plan = spark.createDataFrame([(list(p), turns[p][0], border.get(i, 0)) for p, i in numbered.items()],
-                                 "_known array<string>, _turns int, _border long")
-    copies = F.col("_turns") + (F.col("_ticket") < F.col("_border")).cast("int")
+    last, borders = _last_tickets(named, {numbered[p]: rest for p, (_, rest) in turns.items() if rest})
+    fillers = _fill_gaps(named, borders, {numbered[tuple(r["members"] or ())]: r["n"] for r in totals})
+    last |= {i: behind for i, (behind, *_) in borders.items() if i not in fillers}
+    plan = spark.createDataFrame([(i, list(p), turns[p][0], last.get(i, 0)) for p, i in numbered.items()],
+                                 "_pattern int, _known array<string>, _turns int, _border long")
+    more = spark.createDataFrame([(i, ticket) for i, tickets in fillers.items() for ticket in tickets],
+                                 "_pattern int, _filler long")
+    copies = F.col("_turns") + ((F.col("_ticket") < F.col("_border")) | F.col("_filler").isNotNull()).cast("int")
     columns = [c for c in docs.columns if c.lower() != "copies"]
 
     def chosen(rows: DataFrame, kept: list[str], own, drawn) -> DataFrame:
         return (rows.select(*kept, F.coalesce(own, F.array()).alias("_members"), drawn.alias("_ticket"))
                 .join(F.broadcast(plan), F.col("_members").eqNullSafe(F.col("_known")))
+                .join(F.broadcast(more), (plan["_pattern"] == more["_pattern"]) & (F.col("_ticket") == F.col("_filler")), "left")
                 .select(*kept, copies.alias("copies")))
 
     return (chosen(docs, columns, members, ticket),
