@@ -1,10 +1,8 @@
-"""Encode texts with a SentencePiece BPE model, and decode them, through a weighted transducer.
+"""Encode texts with a SentencePiece BPE model, and decode them.
 
-The transducer has three parts.  The normaliser writes spaces as the mark U+2581 and puts one in front.
-The lexicon has an arc for each piece.  Byte fallback has arcs for the UTF-8 bytes of characters that are
-no piece.  A BPE encoding is told from all other ways to cut a text by its neighbours alone: each pair of
-adjacent pieces must be one that merging would leave apart.  So an arc costs nothing after a piece it can
-stand beside, and infinity otherwise; the shortest path in the tropical semiring is the encoding.
+Spaces are written as the mark U+2581, with one put in front.  Characters that are no piece become their UTF-8
+bytes.  A BPE encoding is told from all other ways to cut a text by its neighbours alone: each pair of adjacent
+pieces must be one that merging would leave apart.  A backtracking search finds that cut, longest pieces first.
 """
 
 from __future__ import annotations
