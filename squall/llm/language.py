@@ -1,6 +1,7 @@
 """Tell the language of texts with a linear model on character n-grams.
 
-The features are TF-IDF weights of hashed runs of one to three characters.  A multinomial logistic regression
+The features are TF-IDF weights of hashed runs of one to three characters, whose document frequencies are counted
+on all texts given.  A multinomial logistic regression
 is trained on them online, by following the regularised leader: the L1 part of its elastic-net penalty leaves
 most weights at exactly zero, the L2 part keeps the others small.  A temperature fitted on rows the training
 did not see turns its scores into probabilities that mean what they say.
@@ -9,9 +10,11 @@ did not see turns its scores into probabilities that mean what they say.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +27,8 @@ _LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
-def ngram_counts(text: str, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that a whole text's n-grams fall into and how often; letter case does not matter."""
-    total = np.zeros(BUCKETS, np.int64)
+def _ngrams(text: str, piece: int = 1 << 20) -> Iterator[np.ndarray]:
+    """The bucket of each n-gram of a whole text, in parts; letter case does not matter."""
     text = text.lower()
     for start in range(0, len(text), piece):
         own = min(piece, len(text) - start)
@@ -34,13 +36,44 @@ def ngram_counts(text: str, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarra
         key = np.zeros(len(codes), np.uint32)
         for n, factor in enumerate(_FACTORS):
             key = key[:len(codes) - n] * np.uint32(31) + (codes[n:] + np.uint32(1)) * factor
-            total += np.bincount(key[:own] >> np.uint32(17), minlength=BUCKETS)
+            yield key[:own] >> np.uint32(17)
             if len(key) == 1:
                 break
+
+
+def ngram_counts(text: str, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a whole text's n-grams fall into and how often."""
+    total = np.zeros(BUCKETS, np.int64)
+    for buckets in _ngrams(text, piece):
+        total += np.bincount(buckets, minlength=BUCKETS)
     found = np.flatnonzero(total)
     return found, total[found]
 
 
+def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """The IDF weight of each bucket, from all texts that are not null or empty.
+
+    Each task sends one number for each bucket it met, and the driver gets one for each bucket.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(BUCKETS + 1, np.int64)  # the last is the number of texts
+        for batch in batches:
+            for value in batch.column(0):
+                if whole := value.as_py():
+                    met = np.zeros(BUCKETS + 1, bool)
+                    met[BUCKETS] = True
+                    for buckets in _ngrams(whole):
+                        met[buckets] = True
+                    seen += met
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(seen[found])], names=["bucket", "n"])
+
+    seen = np.zeros(BUCKETS + 1, np.int64)
+    for bucket, n in docs.select(text).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        seen[bucket] = n
+    return np.log((1 + seen[BUCKETS]) / (1 + seen[:BUCKETS])) + 1
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -67,19 +100,16 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def train(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 4, alpha: float = 1.0, beta: float = 1.0,
-          l1: float = 0.01, l2: float = 0.01) -> LanguageModel:
+def train(rows: list[tuple[str, np.ndarray, np.ndarray]], idf: np.ndarray, epochs: int = 4, alpha: float = 1.0,
+          beta: float = 1.0, l1: float = 0.01, l2: float = 0.01) -> LanguageModel:
     """Fit a model to rows of (language, buckets, counts); every fifth row only calibrates it.
 
     Without rows it knows no language.
     """
     languages = sorted({language for language, *_ in rows})
     fitted = [row for i, row in enumerate(rows) if i % 5] or rows
-    seen = np.zeros(BUCKETS)
-    for _, found, _ in fitted:
-        seen[found] += 1
     shape = BUCKETS, len(languages)
-    model = LanguageModel(languages, np.log((1 + len(fitted)) / (1 + seen)) + 1, np.zeros(shape))
+    model = LanguageModel(languages, idf, np.zeros(shape))
     place, lead, squares = {name: i for i, name in enumerate(languages)}, np.zeros(shape), np.zeros(shape)
     for _ in range(epochs if len(languages) > 1 else 0):
         for language, found, counts in fitted:
@@ -107,7 +137,7 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 4, alpha
 def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
                        per_language: int = 300) -> LanguageModel:
     """Train on a random sample of at most ``per_language`` texts of each language; rows without one are left out.
-    There must be few enough languages to broadcast a number for each.
+    The n-grams' document frequencies are those of all rows, with a language or without.  There must be few enough languages to broadcast a number for each.
 
     The sample is drawn by key before any text is read, and reaches the driver as n-gram counts, of which a text
     has at most one per bucket, however long it is.
@@ -128,7 +158,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
 
     rows = map_texts(texts, text, [key, language], "_found array<int>, _counts array<int>", prepare).collect()
     rows.sort(key=lambda r: (hash_order(r[0]), r[0]))
-    return train([(r[1], np.array(r[2]), np.array(r[3])) for r in rows if r[2]])
+    return train([(r[1], np.array(r[2]), np.array(r[3])) for r in rows if r[2]],
+                 inverse_frequencies(labelled, text))
 
 
 def hash_order(key: int) -> int:

@@ -1,6 +1,8 @@
 import random
 
-from squall.llm.language import UNKNOWN, fit_language_model, held_out, ngram_counts, predict_language
+import numpy as np
+
+from squall.llm.language import BUCKETS, UNKNOWN, fit_language_model, held_out, ngram_counts, predict_language
 
 SYLLABLES = {"aa": "the ing tion and er ou", "bb": "der ung sch ein ich ü", "cc": "que eau ment les é oi"}
 
@@ -38,6 +40,15 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in predict_language(odd, nothing).collect()} == {UNKNOWN}
 
 
+def test_document_frequencies_are_those_of_all_texts(spark):
+    docs = make_docs(spark, 9)
+    seen = np.zeros(BUCKETS)
+    for row in docs.collect():
+        seen[ngram_counts(row.text)[0]] += 1
+    model = fit_language_model(docs, per_language=10)
+    assert np.allclose(model.idf, np.log((1 + docs.count()) / (1 + seen)) + 1)
+
+
 def test_long_texts_are_counted_whole():
     text = "abc äß\U0001F600" * 100
     whole, pieces = ngram_counts(text), ngram_counts(text, piece=7)
