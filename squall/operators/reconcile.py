@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squall.operators.responses import SUCCESS, distinct_responses
+from squall.functions.naming import RAW_PREFIX
+from squall.operators.responses import SUCCESS, distinct_responses, landable_responses, landing_order
 
 
 def reconcile_landing(responses: DataFrame, objects: DataFrame) -> DataFrame:
@@ -30,3 +31,22 @@ def reconcile_landing(responses: DataFrame, objects: DataFrame) -> DataFrame:
     joined = (found.where(F.col("response_id").isNotNull()).join(wanted, "response_id", "full")
               .unionByName(nameless, allowMissingColumns=True))
     return joined.select("object_path", "response_id", state.alias("state"), "airport_code", "received_at")
+
+
+def objects_to_restore(responses: DataFrame, objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Due objects that the listing lacks ('missing') or holds with another size or MD5 ('damaged').
+
+    A due object is what landing the responses gives.  Which response it comes from is settled on sizes and
+    checksums; only the bodies of objects to restore move.
+    """
+    named = landable_responses(responses, prefix)
+    told = F.struct("response_id", F.octet_length("body").cast("bigint").alias("size"), F.md5(F.col("body").cast("binary")).alias("md5"))
+    due = (named.select("object_path", landing_order().alias("order"), told.alias("due"))
+           .groupBy("object_path").agg(F.max_by("due", "order").alias("due")))
+    listed = objects.select("object_path", F.lit(True).alias("listed"), "size_bytes", F.lower("content_md5").alias("content_md5"))
+    sound = F.col("size_bytes").eqNullSafe(F.col("due.size")) & F.coalesce(F.col("content_md5") == F.col("due.md5"), F.lit(True))
+    state = F.when(F.col("listed").isNull(), "missing").when(~sound, "damaged")
+    wanted = (due.join(listed, "object_path", "left").select("object_path", "due.response_id", state.alias("state"))
+              .where("state is not null"))
+    return (named.select("object_path", "response_id", "body").join(wanted, ["object_path", "response_id"])
+            .dropDuplicates(["object_path"]))
