@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,16 @@ def partitions(spark: SparkSession, root: str) -> dict[str, str]:
     return {unquote(name.split("=", 1)[1]): f"{root.rstrip('/')}/{folder}/{name}" for name, folder in current.items()}
 
 
-def publish(spark: SparkSession, root: str, version: str) -> None:
-    """Put the partitions found in folder ``version`` in the place of those with the same values."""
+def publish(spark: SparkSession, root: str, version: str, emptied: Iterable[str] = ()) -> None:
+    """Put the partitions found in folder ``version`` in the place of those with the same values.
+
+    The ``emptied`` ones, as ``column=value``, leave the table unless the folder has new contents for them.
+    """
     files, folder = file_system(spark, version)
     written = [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory() and "=" in f.getPath().getName()]
     number, current = _newest_pointer(spark, root)
+    for name in emptied:
+        current.pop(name, None)
     current.update(dict.fromkeys(written, version.rsplit("/", 1)[1]))
     _, target = file_system(spark, f"{root.rstrip('/')}/{POINTERS}/{number + 1:012d}.json")
     draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
