@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squall.operators import circumstances, ground, summaries
 from squall.operators import flights as ops
 from squall.operators.curate import curate_landed
 from squall.operators.delay_model import fit_delay_model, predict_delays, root_mean_squared_errors
+from squall.operators.latest import latest_reading_per_station_hour
 from squall.plans.workspace import Staged, job_folder
 from squall.sources import tables
 
@@ -54,3 +57,38 @@ def departure_delay_model(spark: SparkSession, root: str, first_scored: str = "2
     predicted = predict_delays(model, departures.where(scored)).select(*columns, "predicted_delay")
     LOG.info("departure delays, root mean squared errors: %s", root_mean_squared_errors(predicted, mean).first())
     return predicted
+
+
+def late_departure_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Which circumstances together go with late departures."""
+    return circumstances.late_departure_patterns(flight_departure_weather(spark, root))
+
+
+def weather_delay_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How many minutes each kind of bad weather adds to departures."""
+    return circumstances.weather_delay_effect(flight_departure_weather(spark, root))
+
+
+def measured_wind_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Departure delay against wind, as measured and as a curve that never falls."""
+    return circumstances.measured_wind_curve(Staged(flight_departure_weather(spark, root), "departures").rows)
+
+
+def aircraft_on_ground_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """The most aircraft on the ground at once, per airport and day, with the weather then."""
+    return ground.aircraft_on_ground_peaks(tables.flight_movements(spark, root), latest_reading_per_station_hour(_readings(spark, root)))
+
+
+def year_and_months(year: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of a year and of each of its months."""
+    months = [dt.date(year, month, 1) for month in range(1, 13)] + [dt.date(year + 1, 1, 1)]
+    one = dt.timedelta(days=1)
+    return [(months[0], months[-1] - one)] + [(first, after - one) for first, after in zip(months, months[1:])]
+
+
+def delay_percentiles_by_period(spark: SparkSession, root: str, periods: list[tuple[dt.date, dt.date]] | None = None,
+                                summary_root: str | None = None) -> DataFrame:
+    """Departure delay percentiles per airport for the given periods (default: 2024 and its months)."""
+    summary_root = summary_root or job_folder(spark, "delay_summaries")
+    summaries.store_delay_summaries(tables.flight_movements(spark, root), summary_root)
+    return summaries.delay_percentiles(spark, summary_root, periods or year_and_months(2024))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squall.operators import reports
+from squall.operators import reports, summaries
+from squall.operators.extract import balanced_extract
 from squall.plans.workspace import job_folder
 from squall.plans.xxhash_sql import rescored_sql
 from squall.rules import DEFAULT_RULES, ScoringRules
@@ -326,3 +327,13 @@ def rescore_snapshot_rules(spark: SparkSession, root: str, rules: ScoringRules =
 def read_latest_snapshot(spark: SparkSession, root: str, run_ts: str | None = None) -> DataFrame:
     """All rows of the newest run (or of ``run_ts``), with run_ts and the 18 curated columns."""
     return reports.select_run(_runs(spark, root), run_ts)
+
+
+def snapshot_run_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """About how many airport-hours each two runs share, and how many only one of them has."""
+    return summaries.snapshot_run_overlap(_runs(spark, root))
+
+
+def dashboard_extract(spark: SparkSession, root: str, size: int = 1000, seed: int = 0) -> DataFrame:
+    """A random extract of the latest run in which rare airports keep enough rows."""
+    return balanced_extract(reports.select_run(_runs(spark, root)), size, seed)
