@@ -9,7 +9,6 @@ did not see turns its scores into probabilities that mean what they say.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from squall.sources.tables import read_table
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -87,7 +85,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its probability; unknown, with 0, for null and for no letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         found, counts = ngram_counts(text)
         chance = _softmax(self.features(found, counts) @ self.weights[found] / self.temperature)
@@ -137,12 +135,15 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], idf: np.ndarray, epoch
 def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
                        per_language: int = 300) -> LanguageModel:
     """Train on a random sample of at most ``per_language`` texts of each language; rows without one are left out.
-    The n-grams' document frequencies are those of all rows, with a language or without.  There must be few enough languages to broadcast a number for each.
+
+    The n-grams' document frequencies are those of all texts with a language.  There must be few enough languages
+    to broadcast a number for each.
 
     The sample is drawn by key before any text is read, and reaches the driver as n-gram counts, of which a text
     has at most one per bucket, however long it is.
     """
-    named = labelled.where(F.col(language).isNotNull() & F.col(key).isNotNull()).select(
+    labelled = labelled.where(F.col(language).isNotNull()).select(key, language, text)
+    named = labelled.where(F.col(key).isNotNull()).select(
         key, language, F.xxhash64(key).alias("_draw"))
     # Few more than needed get as far as the window, so a frequent language does not fill one task.
     share = F.pmod("_draw", F.lit(1 << 32)) / (1 << 32) * F.col("_n") < 3 * per_language + 100
@@ -151,7 +152,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
     sample = (named.join(F.broadcast(sizes), language).where(share)
               .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_language)
               .select(F.col(key).alias("_key")).distinct())
-    texts = labelled.join(F.broadcast(sample), F.col(key) == F.col("_key")).where(F.col(language).isNotNull() & F.col(text).isNotNull())
+    texts = labelled.join(F.broadcast(sample), F.col(key) == F.col("_key")).where(F.col(text).isNotNull())
 
     def prepare():
         return lambda value: ngram_counts(value)

@@ -111,7 +111,8 @@ def pack_sequences(pieces: DataFrame, length: str = "length", capacity: int = 20
     before = Window.partitionBy("size").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_file.select("size", "file", F.coalesce(F.sum("number").over(before), F.lit(0)).alias("first"))
     within = F.row_number().over(Window.partitionBy("size", "file").orderBy("row"))
-    ranked = at.join(starts, ["size", "file"], "left").withColumn("rank", F.col("first") + within - 1)
+    # Ranking needs the pieces sorted by length and file anyway, so the join sends nothing to all tasks.
+    ranked = at.join(starts.hint("merge"), ["size", "file"], "left").withColumn("rank", F.col("first") + within - 1)
     shared = pieces.sparkSession.sparkContext.broadcast(plan)
 
     @F.pandas_udf("sequence_id bigint, offset bigint")

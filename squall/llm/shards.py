@@ -60,32 +60,32 @@ def matrix_line(counts: np.ndarray, sizes: np.ndarray, line: int, seed: int) ->
     return sizes
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 42, part_rows: int = 20_000) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 42, part_rows: int = 20_000,
+                        most_parts: int = 10_000) -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot``, its place there (from 0, without gaps).
 
     Shard sizes differ by one at most.  Each row, repeated ones too, takes a place of its own, and every
     order of all rows is equally likely.  Columns called shard or slot are replaced.  The rows are staged once
     in the shared folder, which fixes their partitions: files of up to ``part_rows`` rows.  A shard is received
-    in parts of at most that many, so no task has to hold a shard.
+    in parts of at most that many, so no task has to hold a shard.  Of very many rows both take more, so that
+    there are about ``most_parts`` of each, and what is exchanged comes in blocks worth their while.
     """
     scratch = Scratch(rows.sparkSession, "shards")
     columns = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
-    staged = scratch.save(rows.select(*columns), "rows", maxRecordsPerFile=part_rows)
-    at = staged.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = sorted(at.groupBy("_file").count().collect())
+    part_rows = max(part_rows, -(-rows.count() // most_parts))
+    staged = scratch.save(rows.select(F.struct(*columns).alias("row")), "rows", maxRecordsPerFile=part_rows)
+    at = staged.select("row", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = sorted(at.groupBy("file").count().collect())
     counts = np.array([n for _, n in files], np.int64)
-    total = int(counts.sum())
-    per_shard = total // shards + (np.arange(shards) < total % shards)
-    parts = max(1, -(-int(per_shard[0]) // part_rows), -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards))
-    sizes = (per_shard[:, None] // parts + (np.arange(parts) < per_shard[:, None] % parts)).astype(np.int64)
+    sizes, parts = received_sizes(int(counts.sum()), shards, part_rows, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     first_slots = (np.cumsum(sizes, axis=1) - sizes).ravel()
-    sizes = sizes.ravel()
-    shared = rows.sparkSession.sparkContext.broadcast(({name: i for i, (name, _) in enumerate(files)}, counts, sizes))
+    shared = rows.sparkSession.sparkContext.broadcast(
+        ({name: i for i, (name, _) in enumerate(files)}, counts, sizes.ravel(), first_slots))
     dealt: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
-    @F.pandas_udf("part int, lot bigint")
+    @F.pandas_udf("part int, lot bigint, first bigint")
     def deal(files: pd.Series, places: pd.Series) -> pd.DataFrame:
-        lines, counts, sizes = shared.value
+        lines, counts, sizes, first_slots = shared.value
         out = np.empty((len(files), 2), np.int64)
         for name, own in files.groupby(files).groups.items():
             if name not in dealt:
@@ -95,15 +95,23 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 42, part_
                 dealt[name] = rng.permutation(parts), rng.integers(0, 2**63, len(parts))
             at = places[own].to_numpy()
             out[own] = np.column_stack([kind[at] for kind in dealt[name]])
-        return pd.DataFrame({"part": out[:, 0].astype(np.int32), "lot": out[:, 1]})
-
-    starts = F.array(*(F.lit(int(n)) for n in first_slots)) if len(first_slots) else F.array(F.lit(0))
-    within = F.row_number().over(Window.partitionBy("_part").orderBy("_lot", "_file", "_row"))
-    sent = at.select("*", deal("_file", "_row").alias("_to")).select(
-        *columns, "_file", "_row", F.col("_to.part").alias("_part"), F.col("_to.lot").alias("_lot"))
-    received = sent.repartitionById(max(1, len(sizes)), "_part")
-    return received.select(*columns, F.floor(F.col("_part") / parts).cast("int").alias("shard"),
-                           (F.get(starts, F.col("_part")) + within - 1).cast("long").alias("slot"))
+        return pd.DataFrame({"part": out[:, 0].astype(np.int32), "lot": out[:, 1], "first": first_slots[out[:, 0]]})
+
+    within = F.row_number().over(Window.partitionBy("part").orderBy("lot", "file", "place"))
+    sent = at.select("row", "file", "place", deal("file", "place").alias("to")).select("row", "file", "place", "to.*")
+    received = sent.repartitionById(sizes.size, "part")
+    return received.select("row.*", F.floor(F.col("part") / parts).cast("int").alias("shard"),
+                           (F.col("first") + within - 1).cast("long").alias("slot"))
+
+
+def received_sizes(total: int, shards: int, part_rows: int, least_parts: int) -> tuple[np.ndarray, int]:
+    """Rows of each part of each shard, and the number of parts in a shard.
+
+    There are ``least_parts`` in all at least, and none has more than ``part_rows`` rows.
+    """
+    per_shard = total // shards + (np.arange(shards) < total % shards)
+    parts = max(1, -(-int(per_shard[0]) // part_rows), -(-least_parts // shards))
+    return (per_shard[:, None] // parts + (np.arange(parts) < per_shard[:, None] % parts)).astype(np.int64), parts
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:

@@ -148,7 +148,7 @@ def collapse_repeats(docs: DataFrame, text: str = "text", kept: tuple[str, ...]
     one row.  Texts are worked on together up to ``batch_bytes``; a longer one by itself, in memory that grows
     with its length times the logarithm of its longest repeat.
     """
-    source = docs.select(*kept, docs[text].alias("_text"))
+    source = docs.select(*kept, docs[text].alias(max(kept, key=len, default="") + "_text"))
     schema = StructType([*source.schema.fields[:-1], *StructType.fromDDL(RESULT).fields])
     types = to_arrow_schema(schema).types[len(kept):]
 

@@ -18,11 +18,12 @@ def map_texts(rows: DataFrame, text: str, kept: list[str], result: str,
 
     ``result`` is a DDL string.  ``prepare`` runs once per task, so that automata and caches are built
     once; what it returns gets one whole text at a time (None for null) and gives the result's values.
-    An array column in place of the texts comes as Arrow arrays.  Only ``kept`` and ``text`` are read.  A kept column must not bear the name of a result column.
+    An array column in place of the texts comes as Arrow arrays.  Only ``kept`` and ``text`` are read.  A kept
+    column must not bear the name of a result column.
     """
     fields = StructType.fromDDL(result).fields
     types = [to_arrow_type(f.dataType) for f in fields]
-    source = rows.select(*kept, rows[text].alias("_text"))
+    source = rows.select(*kept, rows[text].alias(max(kept, key=len, default="") + "_text"))  # a name of its own
     schema = StructType([*source.schema.fields[:-1], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

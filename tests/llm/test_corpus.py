@@ -38,3 +38,13 @@ def test_runs_as_a_whole(spark):
     out = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert out.columns == ["doc_id", "pieces", "n_pieces"]
     assert out.count() > 100 and out.where("n_pieces <> size(pieces)").count() == 0
+
+
+def test_rows_that_share_an_id_both_stay(spark, tmp_path):
+    rows = [(1, "the first text tells about ships and the sea"), (1, "another one is about trees in a wood"),
+            (2, "The first text  tells about ships and the sea"), (None, "a third text"), (None, "a third text")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    made.coalesce(1).write.parquet(f"{tmp_path}/docs")
+    for docs in made, spark.read.parquet(f"{tmp_path}/docs"):
+        found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+        assert sorted((r.doc_id or 0, r.text[:9]) for r in found) == [(0, "a third t"), (1, "another o"), (1, "the first")]

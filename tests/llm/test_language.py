@@ -54,3 +54,8 @@ def test_long_texts_are_counted_whole():
     whole, pieces = ngram_counts(text), ngram_counts(text, piece=7)
     assert (whole[0] == pieces[0]).all() and (whole[1] == pieces[1]).all()
     assert whole[1].sum() == 3 * len(text) - 3
+
+
+def test_numbers_and_signs_are_no_letters(spark):
+    model = fit_language_model(spark.createDataFrame([(i, "some words", "aa") for i in range(9)], "doc_id long, text string, lang string"))
+    assert [model.predict(text)[0] for text in ("12 ½ %", "²", "_", "½ a", "ß", "文")] == [UNKNOWN] * 3 + ["aa"] * 3

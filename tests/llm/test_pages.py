@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from squall.llm.pages import extract_text, main_text
@@ -67,3 +69,40 @@ def test_rows(spark):
     assert sorted(r.page_id for r in rows) == [1, 1, 2, 3]
     assert {r.page_id: len(r.text) for r in rows}[3] == 50_000 + 2 * 49_999
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_malformed_sections_do_not_stop_the_page():
+    for broken in ("<![foo[x]]>", "<![CDATA[x]]>", "<![if !IE]>", "<![", "<!---->", "<!-->", "<!-- a > b -->", "<!x>", "<?x>"):
+        assert main_text(f"<p>a</p>{broken}<p>b</p>").startswith("a") and (broken == "<![" or main_text(f"<p>a</p>{broken}<p>b</p>") == "a\n\nb")
+    assert main_text("<p>a</p><!-- <p>b</p>") == "a" and main_text('<p>a</p><a href="') == "a" and main_text("<p>a < b") == "a < b"
+
+
+def test_a_form_around_the_page_is_read_without_its_controls():
+    controls = '<label>Name</label><input name="q"><select><option>One</select><button>Send</button>'
+    for body in f"<article><p>{LONG}</p></article>", f"<div><p>{LONG}</p></div>":
+        assert main_text(f"<body><form action='/'>{controls}{body}</form><footer>x</footer></body>") == LONG.strip()
+    assert main_text(f"<article><p>{LONG}</p><form><p>Write to us</p>{controls}</form></article>") == LONG.strip()
+
+
+@pytest.mark.parametrize("name", ["user-comments", "reader-comments", "article-sidebar", "post-comments list"])
+def test_names_of_several_words(name):
+    assert main_text(f'<article><p>{LONG}</p><div class="{name}"><p>Side {LONG}</p></div></article>') == LONG.strip()
+
+
+def test_links_and_paragraphs_are_found_at_any_depth():
+    menu = "".join(f'<li><a href="/{i}">{"<span>" * 9}Topic number {i}{"</span>" * 9}</a></li>' for i in range(12))
+    assert main_text(f"<body><div><ul>{menu}</ul></div><div><p>{LONG}</p><p>{LONG}</p></div></body>") == f"{LONG.strip()}\n\n{LONG.strip()}"
+    assert main_text("<p>" + "<b>" * 9 + "a<div>b</div>") == "a\n\nb"
+
+
+def test_a_small_marked_article_beside_the_content():
+    page = f"<body><article><p>A teaser.</p></article><div><h1>Head</h1><p>{LONG}</p><p>{LONG}</p></div></body>"
+    assert main_text(page).endswith(f"{LONG.strip()}\n\n{LONG.strip()}")
+
+
+def test_time_grows_with_the_page_not_with_its_depth():
+    n = 30_000
+    start = time.process_time()
+    for page in ("<span>" * n + "<p>x</p>" * n, "<b>" * n + "</i>" * n, "<ul>" + "<span>" * n + "<li></li>" * n, "<!--" * n, "<a " * n, "<form><div>" * n):
+        main_text(page)
+    assert time.process_time() - start < 60  # takes minutes if each tag looks through the open ones

@@ -1,9 +1,10 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from squall.llm import shards
-from squall.llm.shards import matrix_line, shuffle_into_shards
+from squall.llm.shards import matrix_line, received_sizes, shuffle_into_shards
 
 
 def test_matrix_has_the_given_sums():
@@ -46,3 +47,18 @@ def test_neighbours_are_spread_evenly(spark):
 def test_few_or_no_rows(spark):
     assert shuffle_into_shards(spark.range(0), shards=3).count() == 0
     assert sorted(r.shard for r in shuffle_into_shards(spark.range(2), shards=3).collect()) == [0, 1]
+
+
+def test_many_rows_come_in_few_parts():
+    for total in (0, 5, 10**6, 10**9, 5 * 10**10):
+        part_rows = max(20_000, -(-total // 10_000))
+        sizes, parts = received_sizes(total, 16, part_rows, 8)
+        assert sizes.sum() == total and sizes.max() <= part_rows and sizes.size == 16 * parts <= 10_016
+        assert sizes.sum(axis=1).max() - sizes.sum(axis=1).min() <= 1
+
+
+def test_clashing_names_and_caller_columns_stay(spark):
+    rows = spark.range(50).select("id", *(F.lit(i).alias(c) for i, c in enumerate(["_row", "_file", "file", "part", "lot", "slot"])))
+    dealt = shuffle_into_shards(rows, 3)
+    assert dealt.columns == ["id", "_row", "_file", "file", "part", "lot", "shard", "slot"]
+    assert {tuple(r)[1:6] for r in dealt.collect()} == {(0, 1, 2, 3, 4)}
