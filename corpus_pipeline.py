@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +24,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str, least_
     return told.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least_score)).select("doc.*")
 
 
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` as column ``doc``, with a number for each row, from its file and its place there.
+
+    Rows that do not come from files as they are get staged first.
+    """
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+    try:
+        rows = docs.select(F.struct(*docs.columns).alias("doc"), *place)
+    except AnalysisException:
+        staged = Scratch(docs.sparkSession, "corpus").save(docs.select(F.struct("*").alias("doc")), "rows")
+        rows = staged.select("doc", *place)
+    files = sorted(r.file for r in rows.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
+    return rows.join(F.broadcast(numbers), "file").select("doc", (F.shiftleft("number", 40) + F.col("place")).alias("row"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id all stay."""
-    found = simhash.near_duplicates(docs.where(F.col("doc_id").isNotNull()))
-    first = found.where(F.col("doc_id") == F.col("component")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where(F.col("doc_id").isNull()))
+    """Keep the first row of each near-duplicate group.  Rows are told apart by their place, not by their ids.
+
+    Which rows go is stored first: as long as they are few, they are sent to the texts, which stay where they are.
+    """
+    rows = with_row_numbers(docs)
+    found = simhash.near_duplicates(rows.select("row", "doc.text"), key="row")
+    removed = Scratch(spark, "corpus").save(found.where("row <> component").select("row"), "removed")
+    return rows.join(removed, "row", "left_anti").select("doc.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
