@@ -9,6 +9,7 @@ from squall.operators import quality
 from squall import schemas
 from squall.operators.curate import conform, curate_landed, curate_landed_with_health, curate_payloads
 from squall.operators.flatten import explode_hourly, flatten_hourly
+from squall.operators.gap_filling import fill_missing_readings as estimate_missing
 from squall.operators.latest import forecast_revisions as revisions
 from squall.operators.latest import latest_reading_per_station_hour as latest_readings
 from squall.operators import reports
@@ -450,6 +451,11 @@ def latest_reading_per_station_hour(spark: SparkSession, root: str) -> DataFrame
     return latest_readings(_curated(spark, root, lineage=True))
 
 
+def fill_missing_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Each measure of each latest reading, with an estimate from the station's other hours in place of gaps."""
+    return estimate_missing(latest_readings(_curated(spark, root, lineage=True)))
+
+
 def daily_station_weather(spark: SparkSession, root: str) -> DataFrame:
     """Daily weather per station from the latest reading of each hour."""
     return reports.daily_station_weather(latest_readings(_curated(spark, root, lineage=True)))
