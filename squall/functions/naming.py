@@ -27,7 +27,7 @@ def run_stamp(ts) -> Column:
 
 def parse_stamp(stamp: Column) -> Column:
     """The instant of a UTC stamp yyyyMMdd_HHmmss; NULL when it is not a valid date and time."""
-    valid = stamp.rlike(r"^[0-9]{8}_[0-9]{6}$")
+    valid = stamp.rlike(r"^[0-9]{8}_[0-9]{4}[0-5][0-9]$")  # making a timestamp would take second 60 for the next minute
 
     def part(start, length):
         return F.substring(stamp, start, length).cast("int")

@@ -28,6 +28,14 @@ def response_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
+def flight_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Flights as they arrive as Parquet files in ``folder``, oldest file first."""
+    reader = spark.readStream.schema(schemas.FLIGHT_MOVEMENT)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
 def landing_folder_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw landing files as they arrive anywhere under ``root``, in the landing-table shape.
 
