@@ -33,6 +33,7 @@ def line_features(line: str, repeated: bool) -> tuple[float, ...]:
 
 
 N_FEATURES = len(line_features("", False))
+WORDS, SIGNS, REPEATED = 1, 3, N_FEATURES - 1
 
 
 @dataclass
@@ -56,22 +57,21 @@ class LineModel:
         return np.array(labels[::-1])
 
 
-def train(texts: list[tuple[np.ndarray, bool]], steps: int = 120, rate: float = 0.2, penalty: float = 1e-3,
+def train(texts: list[tuple[np.ndarray, np.ndarray | bool]], steps: int = 120, rate: float = 0.2, penalty: float = 1e-3,
           length: int = 20) -> LineModel | None:
-    """Fit a model to (line features, whether the lines are content) by gradient ascent on the likelihood.
+    """Fit a model to (line features, which lines are content) by gradient ascent on the likelihood.
 
     Texts are cut into stretches of up to ``length`` lines, all of which take each step at once.  None
-    without texts of both kinds.
+    without lines of both kinds.
     """
-    parts = [(f[i:i + length], good) for f, good in texts for i in range(0, len(f), length)]
-    if len({good for _, good in parts}) < 2:
-        return None
+    parts = [(f[i:i + length], np.broadcast_to(y, len(f))[i:i + length]) for f, y in texts for i in range(0, len(f), length)]
     x = np.zeros((len(parts), length, N_FEATURES))
-    there = np.zeros((len(parts), length), bool)
-    for i, (features, _) in enumerate(parts):
-        x[i, :len(features)], there[i, :len(features)] = features, True
-    good = np.array([g for _, g in parts])
-    share = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum())[:, None]  # both kinds weigh the same
+    there, good = np.zeros((2, len(parts), length), bool)
+    for i, (features, labels) in enumerate(parts):
+        x[i, :len(features)], there[i, :len(features)], good[i, :len(features)] = features, True, labels
+    if not good.any() or good.sum() == there.sum():
+        return None
+    share = np.where(good, 0.5 / good.sum(), 0.5 / (there & ~good).sum())  # both kinds weigh the same
     weights, moves = np.zeros(N_FEATURES), np.zeros((2, 2))
     size = np.zeros(N_FEATURES + 4)
     follows = there[:, 1:]
@@ -86,12 +86,10 @@ def train(texts: list[tuple[np.ndarray, bool]], steps: int = 120, rate: float =
             behind[:, t] = np.where(follows[:, t, None], after, 0)
         total = np.logaddexp(*(ahead[:, 0] + behind[:, 0]).T)[:, None]
         content = np.exp(ahead[..., 1] + behind[..., 1] - total)
-        slope = np.einsum("il,ilf->f", np.where(there, good[:, None] - content, 0) * share, x)
+        slope = np.einsum("il,ilf->f", np.where(there, good - content, 0) * share, x)
         pair = ahead[:, :-1, :, None] + moves + (local + behind)[:, 1:, None, :] - total[..., None, None]
-        pairs = np.where(follows[..., None, None], np.exp(np.minimum(pair, 0)), 0) * share[..., None, None]
-        true = np.zeros((2, 2))
-        for k in (0, 1):
-            true[k, k] = (follows * share)[good == k].sum()
+        pairs = np.where(follows[..., None, None], np.exp(np.minimum(pair, 0)), 0) * share[:, 1:, None, None]
+        true = np.array([[(share[:, 1:] * (follows & (good[:, :-1] == k) & (good[:, 1:] == n))).sum() for n in (0, 1)] for k in (0, 1)])
         gradient = np.concatenate([slope - penalty * weights, (true - pairs.sum(axis=(0, 1)) - penalty * moves).ravel()])
         size += gradient**2
         change = rate * gradient / (np.sqrt(size) + 1e-9)
@@ -99,6 +97,22 @@ def train(texts: list[tuple[np.ndarray, bool]], steps: int = 120, rate: float =
     return LineModel(weights, moves)
 
 
+def learn_lines(texts: list[tuple[np.ndarray, bool]], rounds: int = 2) -> LineModel | None:
+    """Fit a model to (line features, whether the text is a good one), where the lines' own labels are not known.
+
+    Lines of good texts are content, but for repeated ones and those full of signs.  Those of bad texts count as
+    boilerplate at first.  Then fitting and labelling take turns: a line of a bad text that looks like content gets
+    that label.  Bad texts that are mostly content by their looks are bad for other reasons and left out of the fit.
+    """
+    known = [(f, (f[:, REPEATED] == 0) & (f[:, SIGNS] < 0.3)) for f, good in texts if good]
+    bad = [f for f, good in texts if not good]
+    model = train(known + [(f, False) for f in bad])
+    for _ in range(rounds if model else 0):
+        looks = [(f, f @ model.weights > 0) for f in bad]
+        model = train(known + [(f, c) for f, c in looks if 2 * f[c, WORDS].sum() < f[:, WORDS].sum()]) or model
+    return model
+
+
 def _lines(text: str) -> tuple[list[str], np.ndarray, int]:
     """Lines that hold a word, their features, and how many equal an earlier one."""
     seen, lines, features = set(), [], []
@@ -138,7 +152,7 @@ def judge(text: str | None, model: LineModel | None, content_share: float = 0.5)
 
 def fit_line_model(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
                    sample: int = 2_000, most_lines: int = 2_000) -> LineModel | None:
-    """Learn from a random sample of at most ``sample`` labelled texts whose lines all count as their text does.
+    """Learn what content looks like from a random sample of at most ``sample`` labelled texts.
 
     Texts of over ``most_lines`` lines are not learnt from, which bounds what reaches the driver.
     """
@@ -154,7 +168,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, text: str = "text", key:
         return features
 
     rows = map_texts(texts, text, ["_key", "_good"], "_features array<double>", prepare).collect()
-    return train([(np.array(r[2]).reshape(-1, N_FEATURES), r[1]) for r in sorted(rows, key=lambda r: r[0]) if r[2]])
+    return learn_lines([(np.array(r[2]).reshape(-1, N_FEATURES), r[1]) for r in sorted(rows, key=lambda r: r[0]) if r[2]])
 
 
 def judge_texts(docs: DataFrame, model: LineModel | None, text: str = "text", key: str = "doc_id",

@@ -3,7 +3,7 @@ from itertools import product
 
 import numpy as np
 
-from squall.llm.quality import N_FEATURES, LineModel, fit_line_model, judge, judge_texts, train
+from squall.llm.quality import N_FEATURES, LineModel, _lines, fit_line_model, judge, judge_texts, learn_lines, train
 
 
 def plain_counts(text):
@@ -56,3 +56,16 @@ def test_learns_to_keep_prose(spark):
     assert not kept.pop(900)
     assert sum(kept[i] == bool(q) for i, _, q in rows[200:]) >= 98
     assert fit_line_model(docs, labels.limit(0)) is None
+
+
+def test_lines_of_one_text_can_differ():
+    """Boilerplate around prose is told apart, though only whole texts are labelled."""
+    rng = random.Random(13)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(n)]
+    prose, signs = lambda: " ".join(words(12)) + ".", lambda: " ".join(w + "$$$" for w in words(8))
+    texts = [("\n".join(prose() for _ in range(rng.randrange(1, 9))), True) for _ in range(150)]
+    texts += [("\n".join([prose() for _ in range(rng.randrange(3))] + [signs() for _ in range(4)]), False) for _ in range(150)]
+    model = learn_lines([(_lines(text)[1], good) for text, good in texts])
+    assert np.mean([judge(text, model)[-1] == good for text, good in texts]) > 0.97
+    mixed = judge("\n".join([prose() for _ in range(6)] + [signs() for _ in range(4)]), model)
+    assert 0.5 < mixed[6] < 0.9 and mixed[7]
