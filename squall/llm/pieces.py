@@ -112,7 +112,7 @@ class Lexicon:
         """Whether merging leaves ``left`` and ``right`` apart, as it does with what is no piece."""
         known = self.apart.get((left, right))
         if known is None:
-            if len(self.apart) > 200_000:
+            if len(self.apart) > 100_000:
                 self.apart.clear()
             known = self.apart[left, right] = self._apart(left, right)
         return known
@@ -138,7 +138,7 @@ class Encoder(dict):
     #: Superscript digits are no letters here.
     LETTER, OTHER = r"[^\W\d_¹²³]", rf"(?:[^\w{SPACE}\n]|[\d_¹²³])"
 
-    def __init__(self, model: PieceModel, remembered: int = 160_000):
+    def __init__(self, model: PieceModel, remembered: int = 60_000):
         super().__init__()
         self.model, self.lexicon, self.remembered, self.before = model, Lexicon(model), remembered, {}
         mixed = re.compile(f"{self.LETTER}{self.OTHER}|{self.OTHER}{self.LETTER}|[^{SPACE}]{SPACE}|\n")
