@@ -7,13 +7,18 @@ neither, so the two together estimate it without knowing it, and can be compared
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squall.rules import UNMATCHED_AIRPORT
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
+
 #: The measures and the range in which their estimates stay.
 MEASURES = {"temp_c": (None, None), "feels_like_c": (None, None), "humidity": (0, 100), "wind_speed": (0, None), "clouds": (0, 100)}
 LAGS = (1, 3)
