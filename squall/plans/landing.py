@@ -18,7 +18,7 @@ from squall.operators.coverage import station_coverage_gaps as coverage_gaps
 from squall.operators.score import score_delays
 from squall.operators.stations import assign_airport as match_stations
 from squall.plans.workspace import Staged, job_folder
-from squall.plans.xxhash_sql import scoring_ctes
+from squall.plans.scoring_sql import scoring_ctes
 from squall.rules import DEFAULT_RULES
 from squall.sources import landing, tables
 
@@ -207,7 +207,10 @@ SELECT object_path, last_modified, position, lat, lon, timezone, temp_c, feels_l
        new_delay_minutes AS delay_minutes, new_is_delayed AS is_delayed, new_delay_bucket AS delay_bucket
 FROM scored)"""
 
-HOURLY_NULL_PROFILE_SQL = CURATED_ROWS_CTES + """
+# The same rows without their scores.
+CURATED_READINGS_CTES = "WITH" + FLAT_HOURLY_CTES + """, curated AS (SELECT * FROM matched)"""
+
+HOURLY_NULL_PROFILE_SQL = CURATED_READINGS_CTES + """
 SELECT airport_code, count(*) AS rows, count(*) FILTER (WHERE temp_c IS NULL) AS null_temp,
        count(*) FILTER (WHERE feels_like_c IS NULL) AS null_feels_like, count(*) FILTER (WHERE humidity IS NULL) AS null_humidity,
        count(*) FILTER (WHERE wind_speed IS NULL) AS null_wind, count(*) FILTER (WHERE clouds IS NULL) AS null_clouds,
@@ -269,7 +272,7 @@ FROM docs WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'
 
 # Calendar hours 0..8783 of 2024 covered per station; gaps between covered hours,
 # with sentinel hours -1 and 8784 so leading, trailing and total gaps are ordinary gaps.
-STATION_COVERAGE_GAPS_SQL = CURATED_ROWS_CTES + """,
+STATION_COVERAGE_GAPS_SQL = CURATED_READINGS_CTES + """,
 covered AS (
   SELECT DISTINCT airport_code,
          CAST(floor((epoch(obs_time_utc) - epoch(TIMESTAMPTZ '2024-01-01 00:00:00+00')) / 3600) AS BIGINT) AS h

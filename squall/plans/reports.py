@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from squall.operators import reports, summaries
 from squall.operators.extract import balanced_extract
 from squall.plans.workspace import job_folder
-from squall.plans.xxhash_sql import rescored_sql
+from squall.plans.scoring_sql import rescored_sql
 from squall.rules import DEFAULT_RULES, ScoringRules
 from squall.sources import tables
 

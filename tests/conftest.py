@@ -1,9 +1,11 @@
 import math
 import os
+import struct
 import sys
 from pathlib import Path
 
 import pytest
+import xxhash
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
@@ -24,10 +26,21 @@ def spark():
     session.stop()
 
 
+def spark_hash(as_bytes):
+    """Spark's xxhash64 of one value and a seed, as a signed long."""
+    def of(value, seed):
+        found = xxhash.xxh64_intdigest(as_bytes(value), seed % 2**64)
+        return found - 2**64 if found >= 2**63 else found
+    return of
+
+
 def duck_views(root: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    for kind, sql_type, as_bytes in (("text", "VARCHAR", str.encode), ("int", "BIGINT", struct.Struct("<i").pack),
+                                     ("long", "BIGINT", struct.Struct("<q").pack)):
+        con.create_function(f"xxhash64_{kind}", spark_hash(as_bytes), [sql_type, "BIGINT"], "BIGINT")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
