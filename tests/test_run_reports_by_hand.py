@@ -58,6 +58,8 @@ EXPECTED = {
     reports.real_vs_synthetic_gap: [
         (A, "AAA", 3, 2, 20.0, 15.0, 2 / 3, 0.5), (A, "BBB", 2, 0, 0.0, None, 0.0, None),
         (B, "AAA", 2, 0, 0.0, None, 0.0, None), (B, "CCC", 0, 1, None, 0.0, None, 0.0)],
+    # Humidity and clouds are null in all rows, wind in one.
+    reports.audit_synthetic_bounds: [(A, 2, 2, 2, 1, 0), (B, 1, 1, 1, 0, 0)],
 }
 
 
