@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squall.functions.naming import code_and_stamp
+from squall.operators.joins import bounded_broadcast
 from squall.rules import UNMATCHED_AIRPORT
 from squall.sources.landing import accepted_objects
 
@@ -62,7 +63,7 @@ def fetch_cadence_gaps(landed: DataFrame, stations: DataFrame) -> DataFrame:
     code, at = code_and_stamp()
     known = stations.select("airport_code").distinct()
     fetches = (accepted_objects(landed).select(code.alias("airport_code"), at.alias("at"))
-               .where(F.col("at").isNotNull()).join(F.broadcast(known), "airport_code", "left_semi").distinct())
+               .where(F.col("at").isNotNull()).join(bounded_broadcast(known), "airport_code", "left_semi").distinct())
     before = F.lag("at").over(Window.partitionBy("airport_code").orderBy("at"))
     gap = F.unix_seconds("at") - F.unix_seconds("before")
     gaps = fetches.withColumn("before", before).withColumn("gap", gap)
