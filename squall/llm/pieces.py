@@ -1,17 +1,19 @@
 """Encode texts with a SentencePiece BPE model, and decode them.
 
 Spaces are written as the mark U+2581, with one put in front.  Characters that are no piece become their UTF-8
-bytes.  A BPE encoding is told from all other ways to cut a text by its neighbours alone: each pair of adjacent
-pieces must be one that merging would leave apart.  A backtracking search finds that cut, longest pieces first.
+bytes.  The different words of many texts are merged side by side, in columns of one table.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import sentencepiece
@@ -22,7 +24,6 @@ from squall.llm.texts import map_texts
 from squall.sources.tables import read_table
 
 SPACE = "▁"
-_NEVER = 1 << 60
 
 
 @dataclass
@@ -56,139 +57,165 @@ def read_model(path: str) -> PieceModel:
                       model.normalize("a").startswith(SPACE))
 
 
-class Lexicon:
-    """The pieces as arcs, and which of them can stand side by side.
+class Merges:
+    """Joins adjacent pieces of a text, the best-ranked pair first and of equals the leftmost, until none is left.
 
-    Merging takes the best-ranked pair first.  A piece thus has a history: its parts lived from the merge that
-    made them to the merge that joined them.  Two neighbours stay apart unless some part on the left one's
-    right edge and some part on the right one's left edge lived at one time and make a piece of better rank
-    than the merges that ended them.
+    A piece's symbol is its rank, so a pair is told by two ranks and gives a third.
     """
 
-    def __init__(self, model: PieceModel):
-        self.rank = {piece: rank for rank, piece in enumerate(model.ids)}
-        self.born: dict[str, int] = {}
-        self.left_edge: dict[str, list[tuple[str, int]]] = {}
-        self.right_edge: dict[str, list[tuple[str, int]]] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
-        for piece in sorted(self.rank, key=len):
-            self._add(piece)
-        for unmade in self.rank.keys() - self.born.keys():
-            del model.ids[unmade]
-        self.starts = {piece[:n] for piece in self.born for n in range(1, len(piece) + 1)}
-        #: The longest piece that a piece begins with, itself apart.
-        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.born), None)
-                        for piece in self.born}
-
-    def longest(self, text: str, at: int) -> str:
-        """The longest piece at a position, or else the character there; nothing at the end."""
-        starts, end, limit = self.starts, at + 1, len(text)
-        while end <= limit and text[at:end] in starts:
-            end += 1
-        found = text[at:end - 1] or text[at:at + 1]
-        return found if found in self.born or len(found) < 2 else self.shorter_start(found)
-
-    def shorter_start(self, start: str) -> str:
-        while len(start) > 1 and start not in self.born:
-            start = start[:-1]
-        return start
-
-    def _add(self, piece: str) -> None:
-        """Replay the merges inside ``piece``; one that merging never makes gets no arc."""
-        parts, born = list(piece), -1
-        while len(parts) > 1:
-            rank, at = min((self.rank.get(a + b, _NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == _NEVER:
-                return
-            born, pair = max(born, rank), (parts[at], parts[at + 1])
-            parts[at:at + 2] = ["".join(pair)]
-        self.born[piece] = born
-        self.left_edge[piece] = self.right_edge[piece] = [(piece, _NEVER)]
-        if len(piece) > 1:
-            self.left_edge[piece] = [(piece, _NEVER), (pair[0], born), *self.left_edge[pair[0]][1:]]
-            self.right_edge[piece] = [(piece, _NEVER), (pair[1], born), *self.right_edge[pair[1]][1:]]
-
-    def fits(self, left: str, right: str) -> bool:
-        """Whether merging leaves ``left`` and ``right`` apart, as it does with what is no piece."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > 100_000:
-                self.apart.clear()
-            known = self.apart[left, right] = self._apart(left, right)
-        return known
-
-    def _apart(self, left: str, right: str) -> bool:
-        for a, a_end in self.right_edge.get(left, ()):
-            for b, b_end in self.left_edge.get(right, ()):
-                rank = self.rank.get(a + b, _NEVER)
-                if rank < a_end and rank <= b_end and rank < _NEVER:
-                    time = max(rank, self.born[a], self.born[b])
-                    if time < a_end and time <= b_end:
-                        return False
-        return True
+    #: Longer texts are merged on their own.
+    WIDTH = 64
+    _NEVER = np.int32(2**31 - 1)
+
+    def __init__(self, pieces: Iterable[str]):
+        self.rank = {piece: rank for rank, piece in enumerate(pieces)}
+        if len(self.rank) * self.WIDTH >= self._NEVER:
+            raise ValueError("the model has too many pieces")
+        self.symbols = np.full(sys.maxunicode + 1, -1, np.int32)
+        pairs = {}
+        for piece, rank in self.rank.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = rank
+            for cut in range(1, len(piece)):
+                left, right = self.rank.get(piece[:cut]), self.rank.get(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        self.pairs = np.array([*sorted(pairs), 2**63 - 1])
+        self.joined = np.array([*map(pairs.get, sorted(pairs)), 0], np.int32)
+
+    def _keys(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """A number for each pair that grows with its rank, then with its place."""
+        pair = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[found] == pair, self.joined[found] * self.WIDTH + place, self._NEVER)
+
+    def merge_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all ``texts`` in a row, and where each text's end; -1 is a character that is no piece.
+
+        The texts, all shorter than WIDTH, stand in columns.  Every round makes one merge in each that has any.
+        """
+        n, lengths = len(texts), np.fromiter(map(len, texts), np.int64, len(texts))
+        height = int(lengths.max()) + 1  # the last row keeps each text from the next
+        inside = np.arange(height)[:, None] < lengths
+        symbols = np.full((n, height), -1, np.int32)
+        symbols[inside.T] = self.symbols[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        symbols = symbols.T.ravel()
+        starts = inside.ravel()
+        keys = np.full(n * height, self._NEVER)
+        at = np.flatnonzero(starts[n:])
+        keys[at] = self._keys(symbols[at], symbols[at + n], at // n)
+        # How far it is from a piece's start to the next piece, and back to the one before.
+        after, before = np.full(n * height, n), np.full(n * height, n)
+        table = keys.reshape(height, n)
+        while True:
+            best = table.min(axis=0)
+            column = np.flatnonzero(best != self._NEVER)
+            if not len(column):
+                break
+            rank, place = np.divmod(best[column], self.WIDTH)
+            left = place * n + column
+            right = left + after[left]
+            following = right + after[right]
+            symbols[left], starts[right], keys[right] = rank, False, self._NEVER
+            after[left] = before[following] = following - left
+            keys[left] = self._keys(rank, symbols[following], place)
+            column = np.flatnonzero(place)
+            left, rank = left[column], rank[column]
+            previous = left - before[left]
+            keys[previous] = self._keys(symbols[previous], rank, previous // n)
+        starts = starts.reshape(height, n)
+        return symbols.reshape(height, n).T[starts.T], np.cumsum(starts.sum(axis=0))
+
+    def merge(self, text: str) -> list[str]:
+        """The pieces of a text of any length, and its characters that are none."""
+        parts, size, rank = list(text), len(text), self.rank
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        due = [rank.get(text[at:at + 2], -1) if at + 1 < size else -1 for at in range(size)]
+        queue = [found * size + at for at, found in enumerate(due) if found >= 0]
+        heapify(queue)
+        while queue:
+            found, at = divmod(heappop(queue), size)
+            if due[at] != found:  # a neighbour has changed since
+                continue
+            gone = after[at]
+            parts[at] += parts[gone]
+            parts[gone], due[gone], after[at] = "", -1, after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0:
+                    right = after[left]
+                    due[left] = rank.get(parts[left] + parts[right], -1) if right < size else -1
+                    if due[left] >= 0:
+                        heappush(queue, due[left] * size + left)
+        return [part for part in parts if part]
 
 
 class Encoder(dict):
     """Maps a stretch of normalised text to the bytes of its piece ids (int32).
 
-    No piece reaches from a letter to another kind of character, save space marks before it, so paths can be
-    cut there.  Stretches met lately are remembered; those of the last generation move on when met again.
+    No piece reaches from a letter to another kind of character, save space marks before it, so texts can be
+    cut there.  The stretches of some texts at a time are merged together, each once; those met lately are remembered.
     """
 
     #: Superscript digits are no letters here.
     LETTER, OTHER = r"[^\W\d_¹²³]", rf"(?:[^\w{SPACE}\n]|[\d_¹²³])"
 
-    def __init__(self, model: PieceModel, remembered: int = 60_000):
+    def __init__(self, model: PieceModel, remembered: int = 40_000, together: int = 500_000):
         super().__init__()
-        self.model, self.lexicon, self.remembered, self.before = model, Lexicon(model), remembered, {}
+        self.model, self.merges, self.remembered, self.together = model, Merges(model.ids), remembered, together
+        self.ids = np.array([*model.ids.values(), -1], np.int32)
         mixed = re.compile(f"{self.LETTER}{self.OTHER}|{self.OTHER}{self.LETTER}|[^{SPACE}]{SPACE}|\n")
         if piece := next(filter(mixed.search, model.ids), None):
             raise ValueError(f"the piece {piece!r} reaches across words, which is not supported")
         self.stretches = re.compile(f"{SPACE}*{self.LETTER}+|{SPACE}*{self.OTHER}+|{SPACE}+|\n").findall
 
     def encode(self, text: str) -> np.ndarray:
-        if text:
-            text = (SPACE if self.model.prefixed else "") + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.__getitem__, self.stretches(text))), np.int32)
+        return next(self.encode_all([text]))[1]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[tuple[str | None, np.ndarray | None]]:
+        """Each text with its piece ids; null for null.  Texts are taken until they have ``together`` characters."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text or "")
+            if size >= self.together:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str | None]) -> Iterator[tuple[str | None, np.ndarray | None]]:
+        front = SPACE if self.model.prefixed else ""
+        cut = [self.stretches(front + text.replace(" ", SPACE)) if text else [] for text in texts]
+        met = set().union(*cut)
+        if len(self) > self.remembered:
+            known = {stretch: self[stretch] for stretch in met if stretch in self}
+            self.clear()
+            self.update(known)
+        self._learn([stretch for stretch in met if stretch not in self and len(stretch) < Merges.WIDTH])
+        for text, stretches in zip(texts, cut):
+            yield text, None if text is None else np.frombuffer(b"".join(map(self.__getitem__, stretches)), np.int32)
+
+    def _learn(self, stretches: list[str]) -> None:
+        if not stretches:
+            return
+        symbols, ends = self.merges.merge_all(stretches)
+        found, start = self.ids[symbols].tobytes(), 0
+        for stretch, end in zip(stretches, (ends * 4).tolist()):
+            self[stretch] = found[start:end]
+            start = end
+        for i in np.unique(np.searchsorted(ends, np.flatnonzero(symbols < 0), "right")):
+            self[stretches[i]] = self._merged_alone(stretches[i])
 
     def __missing__(self, stretch: str) -> bytes:
-        found = self.before.get(stretch) or array("i", self._shortest_path(stretch)).tobytes()
-        if len(stretch) <= 40:
-            if len(self) >= self.remembered:
-                self.before = dict(self)
-                self.clear()
-            self[stretch] = found
-        return found
-
-    def _shortest_path(self, text: str) -> list[int]:
-        """The only path of finite cost, searched along the longest arcs first.
-
-        At most one such path leads to any position, so one that leads no further need not be seen again.
-        """
-        ids, shorter, longest, lexicon, size = self.model.ids, self.lexicon.shorter, self.lexicon.longest, self.lexicon, len(text)
-        apart = lexicon.apart
-        path, at, useless = [""], 0, set()
-        arc = longest(text, 0)
-        while at < size:
-            last = path[-1]
-            while arc and (at + len(arc) in useless or not (apart.get((last, arc)) or lexicon.fits(last, arc))):
-                arc = shorter.get(arc)
-            if arc:
-                path.append(arc)
-                at += len(arc)
-                arc = longest(text, at)
-            else:
-                useless.add(at)
-                path.pop()
-                at -= len(last)
-                arc = shorter.get(last)
-        try:
-            return [ids[arc] for arc in path[1:]]
-        except KeyError:  # characters that are no piece
-            found = []
-            for arc in path[1:]:
-                found += [ids[arc]] if arc in ids else [self.model.byte_ids[b] for b in arc.encode("utf-8", "replace")]
-            return found
+        return self._merged_alone(stretch)  # long ones are not remembered
+
+    def _merged_alone(self, stretch: str) -> bytes:
+        """The ids of one stretch; characters that are no piece become bytes."""
+        ids, found = self.model.ids, array("i")
+        for part in self.merges.merge(stretch):
+            found.extend([ids[part]] if part in ids else [self.model.byte_ids[b] for b in part.encode("utf-8", "replace")])
+        return found.tobytes()
 
 
 def decoder(model: PieceModel):
@@ -214,16 +241,18 @@ def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text", kept: t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
-        encode, decode = shared.value.encoder.encode, decoder(shared.value)
-
-        def both(value):
-            ids = None if value is None else encode(value)
-            if not checked:
-                return (ids,)
-            return ids, value is None or decode(ids.tolist()) == value.replace(SPACE, " ")
-        return both
-
-    return map_texts(docs, text, list(kept), "pieces array<int>" + ", decodes_back boolean" * checked, prepare)
+        encode_all, decode = shared.value.encoder.encode_all, decoder(shared.value)
+
+        def encoded(values):
+            for value, ids in encode_all(values):
+                if checked:
+                    yield ids, value is None or decode(ids.tolist()) == value.replace(SPACE, " ")
+                else:
+                    yield (ids,)
+        return encoded
+
+    result = "pieces array<int>" + ", decodes_back boolean" * checked
+    return map_texts(docs, text, list(kept), result, prepare, together=True)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel, kept: tuple[str, ...] = ("doc_id",)) -> DataFrame:

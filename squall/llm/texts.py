@@ -13,11 +13,12 @@ from squall.plans.workspace import job_folder
 
 
 def map_texts(rows: DataFrame, text: str, kept: list[str], result: str,
-              prepare: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
+              prepare: Callable[[], Callable], together: bool = False) -> DataFrame:
     """One output row per input row: the ``kept`` columns as they are, then the columns of ``result``.
 
     ``result`` is a DDL string.  ``prepare`` runs once per task, so that automata and caches are built
-    once; what it returns gets one whole text at a time (None for null) and gives the result's values.
+    once; what it returns gets one whole text at a time (None for null) and gives the result's values.  With
+    ``together`` it gets an iterator of texts instead, and gives one of results.
     An array column in place of the texts comes as Arrow arrays.  Only ``kept`` and ``text`` are read.  A kept
     column must not bear the name of a result column.
     """
@@ -29,8 +30,8 @@ def map_texts(rows: DataFrame, text: str, kept: list[str], result: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = prepare()
         for batch in (large.slice(at, 1000) for large in batches for at in range(0, large.num_rows, 1000)):
-            made = [apply(value.values if isinstance(value, pa.ListScalar) else value.as_py())
-                    for value in batch.column(len(kept))]
+            values = (value.values if isinstance(value, pa.ListScalar) else value.as_py() for value in batch.column(len(kept)))
+            made = apply(values) if together else map(apply, values)
             arrays = [pa.array(values, kind) for values, kind in zip(zip(*made), types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=schema.names)
 
