@@ -20,7 +20,7 @@ from squall.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str, least_score: float = 0.5) -> DataFrame:
     """Drop documents in no recognisable language: null texts, texts without letters, and unsure cases."""
     model = language.fit_language_model(docs)
-    told = language.predict_language(docs.select(F.struct("*").alias("doc"), "text"), model, kept=("doc",))
+    told = language.predict_language(docs.select(F.struct("*").alias("doc")), model, text="doc.text", kept=("doc",))
     return told.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least_score)).select("doc.*")
 
 

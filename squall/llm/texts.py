@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,21 +20,29 @@ def map_texts(rows: DataFrame, text: str, kept: list[str], result: str,
     ``result`` is a DDL string.  ``prepare`` runs once per task, so that automata and caches are built
     once; what it returns gets one whole text at a time (None for null) and gives the result's values.  With
     ``together`` it gets an iterator of texts instead, and gives one of results.
-    An array column in place of the texts comes as Arrow arrays.  Only ``kept`` and ``text`` are read.  A kept
-    column must not bear the name of a result column.
+    An array column in place of the texts comes as Arrow arrays.  Only ``kept`` and ``text`` are read.  A text
+    inside a kept column (``doc.text``) is not sent twice.  A kept column must not bear the name of a result column.
     """
     fields = StructType.fromDDL(result).fields
     types = [to_arrow_type(f.dataType) for f in fields]
-    source = rows.select(*kept, rows[text].alias(max(kept, key=len, default="") + "_text"))  # a name of its own
-    schema = StructType([*source.schema.fields[:-1], *fields])
+    column, *inner = text.split(".")
+    if column in kept:
+        source, place = rows.select(*kept), kept.index(column)
+    else:
+        source = rows.select(*kept, rows[text].alias(max(kept, key=len, default="") + "_text"))  # a name of its own
+        place, inner = len(kept), []
+    schema = StructType([*source.schema.fields[:len(kept)], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = prepare()
         for batch in (large.slice(at, 1000) for large in batches for at in range(0, large.num_rows, 1000)):
-            values = (value.values if isinstance(value, pa.ListScalar) else value.as_py() for value in batch.column(len(kept)))
+            texts = batch.column(place)
+            for name in inner:
+                texts = pc.struct_field(texts, name)
+            values = (value.values if isinstance(value, pa.ListScalar) else value.as_py() for value in texts)
             made = apply(values) if together else map(apply, values)
             arrays = [pa.array(values, kind) for values, kind in zip(zip(*made), types)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *arrays], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
